@@ -73,30 +73,35 @@ def payload_quarantine(payloads: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def latest_payloads(payloads: DataFrame) -> DataFrame:
+def latest_payloads(payloads: DataFrame, usable_only: bool = False) -> DataFrame:
     """The payload with the latest ``fetched_at`` per ``(country, indicator)``
-    (rows equal in those three columns are copies), usable or not."""
+    (rows equal in those three columns are copies).  By default the latest
+    download counts even when it is unusable, so a failed refetch shows up as
+    a missing indicator; with ``usable_only`` the latest download that gives
+    at least one entry counts instead."""
+    if usable_only:
+        payloads = payloads.where(F.size(F.filter(_rows_array(_parsed()), _entry_ok)) > 0)
     return (payloads.groupBy("country", "indicator")
             .agg(F.max_by("payload", "fetched_at").alias("payload"), F.max("fetched_at").alias("fetched_at")))
 
 
-def macro_pivot(payloads: DataFrame, countries: list[str] | None = None) -> DataFrame:
+def macro_pivot(payloads: DataFrame, countries: list[str] | None = None, usable_only: bool = False) -> DataFrame:
     """One row per ``(country, year)`` with the mean GDP growth and inflation
     entries of each indicator's latest payload; a missing indicator is NULL."""
     p = payloads.where(F.col("indicator").isin(list(INDICATORS)))
     if countries is not None:
         p = p.where(F.col("country").isin(countries))
-    entries = payload_entries(latest_payloads(p))
+    entries = payload_entries(latest_payloads(p, usable_only))
     aggs = [F.avg(F.when(F.col("indicator") == code, F.col("value"))).alias(name)
             for code, name in INDICATORS.items()]
     return entries.groupBy("country", "year").agg(*aggs)
 
 
-def ingest_macro(payloads: DataFrame, country: str = "IN") -> DataFrame:
+def ingest_macro(payloads: DataFrame, country: str = "IN", usable_only: bool = False) -> DataFrame:
     """The macro table of one country: ``(date, gdp_growth, inflation)``, one
     row per year with a value, dated 1 January.  An indicator whose latest
     payload is unusable is simply NULL; no indicator at all gives no rows."""
-    pivot = macro_pivot(payloads, [country])
+    pivot = macro_pivot(payloads, [country], usable_only)
     return pivot.select(F.make_date("year", F.lit(1), F.lit(1)).alias("date"), "gdp_growth", "inflation")
 
 
