@@ -27,8 +27,8 @@ def technical(raw: RawTables, tickers=None, start=prices.DEFAULT_START) -> DataF
     return panel.technical_factors(aligned_prices(raw, tickers, start))
 
 
-def macro_daily(raw: RawTables, country: str = DEFAULT_COUNTRY, end=None) -> DataFrame:
-    return macro.daily_steps(macro.ingest_macro(raw.macro_payloads, country), end=end)
+def macro_daily(raw: RawTables, country: str = DEFAULT_COUNTRY, end=None, usable_only: bool = False) -> DataFrame:
+    return macro.daily_steps(macro.ingest_macro(raw.macro_payloads, country, usable_only), end=end)
 
 
 def country_macro_daily(raw: RawTables) -> DataFrame:
@@ -43,9 +43,9 @@ def features_from(tech: DataFrame, macro_daily_df: DataFrame | None, daily_news:
 
 
 def features(raw: RawTables, tickers=None, start=prices.DEFAULT_START, country: str = DEFAULT_COUNTRY,
-             macro_present: bool = True, news_present: bool = True) -> DataFrame:
+             macro_present: bool = True, news_present: bool = True, usable_only: bool = False) -> DataFrame:
     tech = technical(raw, tickers, start)
-    m = macro_daily(raw, country) if macro_present else None
+    m = macro_daily(raw, country, usable_only=usable_only) if macro_present else None
     n = news.news_daily(raw.headlines) if news_present else None
     return features_from(tech, m, n)
 
@@ -58,6 +58,7 @@ def labeled(raw: RawTables, horizon: int = 30, threshold: float = -0.10, **kwarg
     start = kwargs.get("start", prices.DEFAULT_START)
     country = kwargs.get("country", DEFAULT_COUNTRY)
     tech = feat.label_distress(technical(raw, tickers, start), horizon, threshold)
-    rows = features_from(tech, macro_daily(raw, country), news.news_daily(raw.headlines))
+    m = macro_daily(raw, country, usable_only=kwargs.get("usable_only", False))
+    rows = features_from(tech, m, news.news_daily(raw.headlines))
     cols = [c for c in rows.columns if c not in ("fwd_ret_30d", "distress")] + ["fwd_ret_30d", "distress"]
     return rows.select(*cols)
