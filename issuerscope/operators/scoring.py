@@ -93,11 +93,11 @@ def country_risk_rollup(latest: DataFrame, issuers: DataFrame, cut: float = DECI
     and a grand total (level 2); NULL countries or sectors form their own groups."""
     ref = issuers.select("ticker", "country", "sector").dropDuplicates(["ticker"])
     joined = latest.select("ticker", "score").join(ref, "ticker")
-    gid = F.grouping_id("country", "sector")
+    gid = F.col("_gid")
     level = F.when(gid == 0, 0).when(gid == 1, 1).otherwise(2)
     return (joined.rollup("country", "sector")
-            .agg(gid.alias("_gid"), F.count(F.lit(1)).alias("issuers"), F.avg("score").alias("mean_score"),
-                 F.count_if(F.col("score") >= cut).alias("flagged"))
+            .agg(F.grouping_id("country", "sector").alias("_gid"), F.count(F.lit(1)).alias("issuers"),
+                 F.avg("score").alias("mean_score"), F.count_if(F.col("score") >= cut).alias("flagged"))
             .select(level.cast("int").alias("level"), "country", "sector", "issuers", "mean_score", "flagged"))
 
 
