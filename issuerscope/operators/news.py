@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.columns import nan_to_null, utc_day
 from .panel import top_ranked
@@ -17,15 +18,29 @@ NEGATIVE_CUT = -0.2  # a headline is "clearly negative" strictly below this scor
 
 
 def dedup_items(headlines: DataFrame) -> DataFrame:
-    """One row per ``item_id`` (re-delivered copies are identical); copies of a
-    story filed under other tickers have their own ids and stay."""
-    return headlines.dropDuplicates(["item_id"])
-
-
-def dated_items(headlines: DataFrame) -> DataFrame:
+    """One row per ``item_id``; copies of a story filed under other tickers
+    have their own ids and stay.
+
+    Rows sharing an ``item_id`` are identical re-deliveries, so grouping by
+    the columns at hand gives one row per id.  It runs as a hash aggregate
+    that collapses copies map-side before the shuffle; project the columns
+    you need first to keep that shuffle narrow.  Floating-point columns are
+    carried with ``first`` rather than grouped on, so values such as -0.0
+    come out exactly as landed.
+    """
+    floats = [f.name for f in headlines.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    if not floats:
+        return headlines.distinct()
+    keys = [c for c in headlines.columns if c not in floats]
+    deduped = headlines.groupBy(*keys).agg(*[F.first(c).alias(c) for c in floats])
+    return deduped.select(*headlines.columns)
+
+
+def dated_items(headlines: DataFrame, columns: tuple = ("item_id", "ticker", "published_utc", "title",
+                                                           "sentiment", "link")) -> DataFrame:
     """De-duplicated items that have a publication time; NaN scores as NULL."""
-    return (dedup_items(headlines.where(F.col("published_utc").isNotNull()))
-            .withColumn("sentiment", nan_to_null("sentiment")))
+    dated = dedup_items(headlines.where(F.col("published_utc").isNotNull()).select(*columns))
+    return dated.withColumn("sentiment", nan_to_null("sentiment")) if "sentiment" in columns else dated
 
 
 def sentiment_aggregates(score: Column) -> list[Column]:
@@ -48,7 +63,7 @@ def daily_sentiment(items: DataFrame) -> DataFrame:
 
 def news_daily(headlines: DataFrame) -> DataFrame:
     """Daily sentiment aggregates of the dated, de-duplicated archive."""
-    return daily_sentiment(dated_items(headlines))
+    return daily_sentiment(dated_items(headlines, ("item_id", "ticker", "published_utc", "sentiment")))
 
 
 def news_recent(headlines: DataFrame, as_of, lookback_days: int = 90) -> DataFrame:
@@ -56,9 +71,8 @@ def news_recent(headlines: DataFrame, as_of, lookback_days: int = 90) -> DataFra
     upper bound.  The cut-off is a constant, so it reaches the Parquet scan."""
     since = F.to_timestamp(F.date_sub(F.lit(as_of).cast("date"), lookback_days))
     recent = headlines.where(F.col("published_utc") >= since)
-    return (dedup_items(recent)
-            .select("item_id", "ticker", "published_utc", "title", nan_to_null("sentiment").alias("sentiment"),
-                    "link"))
+    return (dedup_items(recent.select("item_id", "ticker", "published_utc", "title", "sentiment", "link"))
+            .withColumn("sentiment", nan_to_null("sentiment")))
 
 
 def recent_headlines(headlines: DataFrame, k: int = 50, ticker: str | None = None) -> DataFrame:
@@ -79,7 +93,7 @@ def recent_headlines(headlines: DataFrame, k: int = 50, ticker: str | None = Non
 def headline_reach(headlines: DataFrame, relative_sd: float = 0.02) -> DataFrame:
     """Per ticker and UTC month: exact item count and an HyperLogLog++ estimate
     of distinct non-null links (``relative_sd`` standard error)."""
-    items = dated_items(headlines)
+    items = dated_items(headlines, ("item_id", "ticker", "published_utc", "link"))
     return (items.groupBy("ticker", F.trunc(utc_day("published_utc"), "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("items"),
                  F.approx_count_distinct("link", relative_sd).alias("approx_links")))

@@ -71,10 +71,13 @@ def technical_factors(aligned: DataFrame) -> DataFrame:
 
 
 def latest_rows(df: DataFrame, key: str = "ticker", order: str = "date") -> DataFrame:
-    """Each key's row with the greatest ``order`` value, all columns kept.
-    One aggregation, combined map-side, so a hot key costs no single task."""
-    cols = [c for c in df.columns]
-    return (df.groupBy(key).agg(F.max_by(F.struct(*cols), order).alias("_r")).select("_r.*"))
+    """Each key's row with the greatest ``order`` value (unique per key), all
+    columns kept.  Spark runs the rank-1 filter as a group limit on each map
+    partition before the shuffle, so a hot key ships one row per partition;
+    input already partitioned by ``key`` (the panel windows) is not
+    shuffled again."""
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def rows_as_of(df: DataFrame, as_of, key: str = "ticker", order: str = "date") -> DataFrame:

@@ -166,8 +166,8 @@ def negative_news_spikes(spark: SparkSession, base_dir: str, k: int = 100, min_i
 def headline_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule-based title score of every archived item, beside the vendor score."""
     raw = RawTables(spark, base_dir)
-    items = news.dedup_items(raw.headlines).select(
-        "item_id", "ticker", "published_utc", "title", F.col("sentiment").alias("vendor_sentiment"))
+    items = news.dedup_items(raw.headlines.select(
+        "item_id", "ticker", "published_utc", "title", F.col("sentiment").alias("vendor_sentiment")))
     return score_titles(items, ["item_id"], raw.lexicon)
 
 
