@@ -69,3 +69,34 @@ def keyed_merge(left: DataFrame, right: DataFrame, key: str, how: str = "left")
     joined = l.join(r, l["_lk"].eqNullSafe(r["_rk"]), how)
     others = [c for c in l.columns if c != "_lk"] + [c for c in r.columns if c != "_rk"]
     return joined.select(F.coalesce("_lk", "_rk").alias(key), *others).orderBy(F.col(key).asc_nulls_first())
+
+
+def feature_availability(labeled: DataFrame) -> DataFrame:
+    """Per model feature: rows with a value, their share of all rows, and the
+    first and last date with a value.  Shows at a glance which input leaves
+    the complete cases empty (for instance a macro series that stops early or
+    news that only covers recent months).  One aggregation pass."""
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for f in FEATURES:
+        present = F.col(f).isNotNull()
+        aggs += [F.count_if(present).alias(f"n_{f}"), F.min(F.when(present, F.col("date"))).alias(f"a_{f}"),
+                 F.max(F.when(present, F.col("date"))).alias(f"b_{f}")]
+    row = labeled.agg(*aggs)
+    stacked = F.stack(F.lit(len(FEATURES)), *[x for i, f in enumerate(FEATURES)
+                                             for x in (F.lit(f), F.lit(i + 1), F.col(f"n_{f}"), F.col(f"a_{f}"),
+                                                       F.col(f"b_{f}"))])
+    long = row.select("_rows", stacked.alias("feature", "position", "rows_present", "first_date", "last_date"))
+    return long.select("feature", F.col("position").cast("int"), "rows_present",
+                       F.try_divide(F.col("rows_present").cast("double"), F.col("_rows")).alias("share_present"),
+                       "first_date", "last_date")
+
+
+def drawdown_breadth(tech: DataFrame, issuers: DataFrame, cut: float = -0.20) -> DataFrame:
+    """Per sector and date: issuers with a technical row, how many sit more
+    than ``-cut`` below their 90-row peak, and that share.  Issuers without a
+    reference row or sector count under a NULL sector."""
+    ref = issuers.select("ticker", "sector").dropDuplicates(["ticker"])
+    rows = tech.select("ticker", "date", "mdd_90d").join(ref, "ticker", "left")
+    return (rows.groupBy("sector", "date")
+            .agg(F.count(F.lit(1)).alias("issuers"), F.count_if(F.col("mdd_90d") < cut).alias("in_drawdown"))
+            .withColumn("share", F.col("in_drawdown") / F.col("issuers")))

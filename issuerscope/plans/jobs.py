@@ -243,6 +243,17 @@ def distress_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.distress_episodes(stages.labeled(RawTables(spark, base_dir)))
 
 
+def feature_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which model features are present on how many labeled rows, and when."""
+    return profile.feature_availability(stages.labeled(RawTables(spark, base_dir)))
+
+
+def sector_drawdown_breadth(spark: SparkSession, base_dir: str, cut: float = -0.20) -> DataFrame:
+    """Per sector and date, the share of issuers deep below their 90-row peak."""
+    raw = RawTables(spark, base_dir)
+    return profile.drawdown_breadth(stages.technical(raw), raw.issuers, cut)
+
+
 def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.feature_correlations(feat.complete_cases(stages.labeled(RawTables(spark, base_dir))))
 
@@ -439,7 +450,8 @@ def run_all(spark: SparkSession, base_dir: str, stage: str = "all", root: str |
             **params) -> DataFrame:
     """Run the flow (or one stage) into ``root`` (a fresh folder by default)
     and return the latest explanations.  The news stage needs ``as_of``; it
-    defaults to the day of the latest feed download."""
+    defaults to 2025-12-31, the last day of the landed data."""
     from .pipeline import Pipeline
+    params.setdefault("as_of", DEFAULT_AS_OF)
     flow = Pipeline(spark, base_dir, root or run_folder(spark, "flow"), **params)
     return flow.run(stage)

@@ -50,15 +50,13 @@ def features(raw: RawTables, tickers=None, start=prices.DEFAULT_START, country:
     return features_from(tech, m, n)
 
 
-def labeled(raw: RawTables, horizon: int = 30, threshold: float = -0.10, **kwargs) -> DataFrame:
+def labeled(raw: RawTables, horizon: int = 30, threshold: float = -0.10, tickers=None,
+            start=prices.DEFAULT_START, country: str = DEFAULT_COUNTRY, usable_only: bool = False) -> DataFrame:
     """Labels are computed on the technical rows before the one-to-one macro
     and news joins, so the forward-looking window reuses the ticker
     partitioning of the technical windows."""
-    tickers = kwargs.get("tickers")
-    start = kwargs.get("start", prices.DEFAULT_START)
-    country = kwargs.get("country", DEFAULT_COUNTRY)
     tech = feat.label_distress(technical(raw, tickers, start), horizon, threshold)
-    m = macro_daily(raw, country, usable_only=kwargs.get("usable_only", False))
+    m = macro_daily(raw, country, usable_only=usable_only)
     rows = features_from(tech, m, news.news_daily(raw.headlines))
     cols = [c for c in rows.columns if c not in ("fwd_ret_30d", "distress")] + ["fwd_ret_30d", "distress"]
     return rows.select(*cols)
