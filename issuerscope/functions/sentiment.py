@@ -81,7 +81,7 @@ def score_titles(rows: DataFrame, keys: list[str], lexicon: DataFrame, title: st
         F.array_position(F.transform("_w", F.lower), "but").alias("_but"))
     tokens = base.select(*keys, "_w", "_capdiff", "_but", F.posexplode("_w").alias("_i", "_tok"))
     lex = lexicon.select(F.lower("token").alias("_lt"), F.col("valence").alias("_v"))
-    lex_side, small = broadcast_if_small(lex)
+    lex_side, _ = broadcast_if_small(lex)
     hits = tokens.join(lex_side, F.lower(F.col("_tok")) == F.col("_lt"))
 
     v = F.col("_v")
