@@ -2,9 +2,10 @@
 
 Stages, in order: prices, macro, news (from feed downloads), features,
 labels, model (with holdout scores and metrics), scores.  Every stage writes
-its tables under one root folder and marks completion with Spark's
-``_SUCCESS`` file; a stage reads only the saved tables of earlier stages, so
-it can run alone, and a resumed run skips stages already complete.
+its tables under one root folder as new committed versions (see
+``sources.store``; nothing is deleted); a stage reads only the current saved
+tables of earlier stages, so it can run alone, and a resumed run skips the
+stages whose last table is already committed.
 """
 
 from __future__ import annotations
@@ -31,12 +32,13 @@ def publish_scores(store: TableStore, scores: DataFrame, layout: str = "by_ticke
     ticker and date instead.
     """
     scores = scores.select(*SCORES.fieldNames())
+    path = store.new_path("scores")
     if layout == "by_ticker":
         (scores.repartition("ticker").sortWithinPartitions("ticker", "date")
-         .write.mode("overwrite").partitionBy("ticker").parquet(store.path("scores")))
+         .write.mode("errorifexists").partitionBy("ticker").parquet(path))
     else:
         (scores.repartitionByRange("ticker", "date").sortWithinPartitions("ticker", "date")
-         .write.mode("overwrite").parquet(store.path("scores")))
+         .write.mode("errorifexists").parquet(path))
     saved = store.read("scores").select(*SCORES.fieldNames())
     store.write(scoring.latest_explanations(saved), "latest_explanations")
     return saved

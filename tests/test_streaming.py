@@ -16,7 +16,7 @@ from .test_scoring import MODEL_ROWS, features
 
 
 def land(df, folder, index):
-    df.coalesce(1).write.mode("overwrite").parquet(f"{folder}/piece={index:04d}")
+    df.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/piece={index:04d}")
 
 
 def test_news_stream_with_late_and_redelivered_items(spark):
