@@ -16,6 +16,19 @@ from .panel import top_ranked
 
 NEGATIVE_CUT = -0.2  # a headline is "clearly negative" strictly below this score
 
+# Scores are summed as decimals: the sum is exact, so the mean does not depend
+# on how rows are spread over partitions or micro-batches.
+EXACT_SUM_TYPE = "decimal(38,18)"
+
+
+def exact_sum(score: Column) -> Column:
+    return F.sum(score.cast(EXACT_SUM_TYPE))
+
+
+def exact_mean(score: Column) -> Column:
+    """Mean of the non-null values, from an exact sum (NULL when none)."""
+    return exact_sum(score).cast("double") / F.count(score)
+
 
 def dedup_items(headlines: DataFrame) -> DataFrame:
     """One row per ``item_id``; copies of a story filed under other tickers
@@ -47,7 +60,7 @@ def sentiment_aggregates(score: Column) -> list[Column]:
     """Mean of the scored items, number scored, and the share of all items
     strictly below the negative cut (unscored items stay in the denominator)."""
     return [
-        F.avg(score).alias("news_sent_mean"),
+        exact_mean(score).alias("news_sent_mean"),
         F.count(score).alias("news_sent_count"),
         (F.sum(F.when(score < NEGATIVE_CUT, 1.0).otherwise(0.0)) / F.count(F.lit(1))).alias("news_sent_neg_rate"),
     ]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import nan_to_null, utc_day
-from ..operators.news import NEGATIVE_CUT
+from ..operators.news import NEGATIVE_CUT, exact_sum
 from ..operators.scoring import Model, score_rows
 from ..schemas import FEATURE_TABLE, HEADLINES, NEWS_DAILY, QUOTES, SCORES
 from .tables import BucketedTable, replace_with_new
@@ -62,13 +62,13 @@ def news_daily_stream(spark: SparkSession, landing: str, table_path: str, checkp
     items = stream.where(F.col("published_utc").isNotNull()).dropDuplicates(["item_id"])
     s = nan_to_null("sentiment")
     daily = (items.groupBy("ticker", utc_day("published_utc").alias("date"))
-             .agg(F.count(F.lit(1)).alias("items"), F.sum(s).alias("_sum"), F.count(s).alias("news_sent_count"),
-                  F.sum(F.when(s < NEGATIVE_CUT, 1).otherwise(0)).alias("_neg")))
+             .agg(F.count(F.lit(1)).alias("items"), exact_sum(s).alias("_sum"),
+                  F.count(s).alias("news_sent_count"), F.sum(F.when(s < NEGATIVE_CUT, 1).otherwise(0)).alias("_neg")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
             "ticker", "date", "items",
-            F.try_divide(F.col("_sum"), F.col("news_sent_count").cast("double")).alias("news_sent_mean"),
+            (F.col("_sum").cast("double") / F.col("news_sent_count")).alias("news_sent_mean"),
             "news_sent_count", (F.col("_neg") / F.col("items")).alias("news_sent_neg_rate"))
         table.merge(rows, replace_with_new(["ticker", "date"]))
 

@@ -12,7 +12,7 @@ def _canon(df: pd.DataFrame, cols) -> pd.DataFrame:
             s = s.dt.tz_convert("UTC").dt.tz_localize(None)
         kind = s.dtype.kind
         if kind in "iuf":
-            s = s.astype(float).round(9).map(lambda v: "nan" if v != v else repr(v))
+            s = (s.astype(float).round(9) + 0.0).map(lambda v: "nan" if v != v else repr(v))
         elif kind == "M":
             clean = s.dropna()
             midnight = (clean == clean.dt.normalize()).all()
