@@ -8,6 +8,8 @@ and a value given as a number can be told apart from look-alikes.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ INDICATORS = {
     "FP.CPI.TOTL.ZG": "inflation",      # consumer-price inflation, annual %
 }
 
+log = logging.getLogger(__name__)
+
 _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
@@ -97,6 +101,25 @@ def macro_pivot(payloads: DataFrame, countries: list[str] | None = None, usable_
     return entries.groupBy("country", "year").agg(*aggs)
 
 
+def unusable_indicators(payloads: DataFrame, country: str = "IN", usable_only: bool = False) -> list[tuple]:
+    """Model indicators of ``country`` that give no entry, as ``(indicator,
+    reason)``; ``reason`` is ``no_download`` or the quarantine reason of the
+    latest download.  At most one row per indicator reaches the driver."""
+    p = payloads.where((F.col("country") == country) & F.col("indicator").isin(list(INDICATORS)))
+    latest = latest_payloads(p, usable_only).select("country", "indicator", "fetched_at", "payload")
+    bad = {r["indicator"]: r["reason"] for r in payload_quarantine(latest).collect()}
+    seen = {r["indicator"] for r in latest.select("indicator").collect()}
+    return sorted([(i, bad[i]) for i in bad] + [(i, "no_download") for i in INDICATORS if i not in seen])
+
+
+def warn_unusable(payloads: DataFrame, country: str = "IN", usable_only: bool = False) -> list[tuple]:
+    """Log a warning for each model indicator of ``country`` that is skipped."""
+    skipped = unusable_indicators(payloads, country, usable_only)
+    for indicator, reason in skipped:
+        log.warning("macro indicator %s for %s skipped (%s); its column is NULL", indicator, country, reason)
+    return skipped
+
+
 def ingest_macro(payloads: DataFrame, country: str = "IN", usable_only: bool = False) -> DataFrame:
     """The macro table of one country: ``(date, gdp_growth, inflation)``, one
     row per year with a value, dated 1 January.  An indicator whose latest

@@ -118,7 +118,10 @@ def macro_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_macro(spark: SparkSession, base_dir: str, country: str = stages.DEFAULT_COUNTRY) -> DataFrame:
-    m = macro.ingest_macro(RawTables(spark, base_dir).macro_payloads, country)
+    """Write the macro table of one country, warning about skipped indicators."""
+    payloads = RawTables(spark, base_dir).macro_payloads
+    macro.warn_unusable(payloads, country)
+    m = macro.ingest_macro(payloads, country)
     return _store(spark, "macro").write(m, "macro")
 
 

@@ -63,6 +63,7 @@ class Pipeline:
         self.store.write(prices.ingest_prices(self.raw.quotes, self.tickers, self.start), "prices")
 
     def stage_macro(self) -> None:
+        macro.warn_unusable(self.raw.macro_payloads, self.country)
         self.store.write(macro.ingest_macro(self.raw.macro_payloads, self.country), "macro")
 
     def stage_news(self) -> None:

@@ -61,3 +61,17 @@ def test_daily_steps_whole_row_and_stop(spark):
     cut = macro.daily_steps(annual, end="2019-12-31")
     assert cut.agg(F.max("date")).first()[0] == dt.date(2019, 12, 31)
     assert macro.daily_steps(annual.where(F.lit(False))).count() == 0
+
+
+def test_skipped_indicator_is_reported(spark, caplog):
+    gdp, cpi = "NY.GDP.MKTP.KD.ZG", "FP.CPI.TOTL.ZG"
+    p = payloads(spark, [("IN", gdp, TS, '[{},[{"date":"2020","value":1}]]'),
+                         ("IN", cpi, TS, '[{},[{"date":"2020","value":9}]]'),
+                         ("IN", cpi, TS + dt.timedelta(days=1), None)])
+    with caplog.at_level("WARNING"):
+        skipped = macro.warn_unusable(p, "IN")
+    assert skipped == [(cpi, "missing")]
+    assert "FP.CPI.TOTL.ZG" in caplog.text
+    assert macro.unusable_indicators(p, "XX") == [(cpi, "no_download"), (gdp, "no_download")]
+    rows = macro.ingest_macro(p, "IN").collect()
+    assert [(r.gdp_growth, r.inflation) for r in rows] == [(1.0, None)]
