@@ -7,10 +7,10 @@ tokens, emphasis by capitals, contrast around "but", and emphasis by
 exclamation and question marks; the sum is normalised with
 ``s / sqrt(s^2 + 15)``.
 
-As a Spark job: titles are split into tokens, exploded with their position,
-joined to the (size-checked, broadcast) lexicon so that only sentiment
-tokens survive, adjusted by rules that look at the neighbouring tokens of the
-same title, summed per headline and joined back.  Headlines without a
+As a Spark job: titles are split into tokens, exploded into one row per token
+with its position and its three preceding tokens, joined to the
+(size-checked, broadcast) lexicon so that only sentiment tokens survive,
+adjusted by the rules, summed per headline and joined back.  Headlines without a
 lexicon token score 0.  The lexicon is an input table, not a constant.
 """
 
@@ -79,7 +79,16 @@ def score_titles(rows: DataFrame, keys: list[str], lexicon: DataFrame, title: st
         *keys, "_w",
         (F.exists("_w", _is_caps) & F.exists("_w", lambda w: ~_is_caps(w))).alias("_capdiff"),
         F.array_position(F.transform("_w", F.lower), "but").alias("_but"))
-    tokens = base.select(*keys, "_w", "_capdiff", "_but", F.posexplode("_w").alias("_i", "_tok"))
+
+    # One row per token with its three predecessors, so a row never carries
+    # the whole token array of a long title.
+    def token(w, i):
+        prev = [F.when(i >= d, F.element_at(F.col("_w"), i + 1 - d)) for d in (1, 2, 3)]
+        return F.struct(i.alias("i"), w.alias("tok"), prev[0].alias("p1"), prev[1].alias("p2"), prev[2].alias("p3"))
+
+    tokens = (base.select(*keys, "_capdiff", "_but", F.explode(F.transform("_w", token)).alias("_t"))
+              .select(*keys, "_capdiff", "_but", F.col("_t.i").alias("_i"), F.col("_t.tok").alias("_tok"),
+                      F.col("_t.p1").alias("_p1"), F.col("_t.p2").alias("_p2"), F.col("_t.p3").alias("_p3")))
     lex = lexicon.select(F.lower("token").alias("_lt"), F.col("valence").alias("_v"))
     lex_side, _ = broadcast_if_small(lex)
     hits = tokens.join(lex_side, F.lower(F.col("_tok")) == F.col("_lt"))
@@ -93,7 +102,7 @@ def score_titles(rows: DataFrame, keys: list[str], lexicon: DataFrame, title: st
     booster_sum = F.lit(0.0)
     negations = F.lit(0)
     for d in (1, 2, 3):
-        prev = F.when(F.col("_i") >= d, F.element_at("_w", F.col("_i") + 1 - d))
+        prev = F.col(f"_p{d}")
         lp = F.lower(prev)
         step = (F.when(lp.isin(BOOSTERS_UP), F.lit(BOOSTER_STEP))
                  .when(lp.isin(BOOSTERS_DOWN), F.lit(-BOOSTER_STEP)).otherwise(F.lit(0.0)))

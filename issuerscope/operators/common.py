@@ -47,8 +47,8 @@ def replicate(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
 
 
 def running_totals(df: DataFrame, order_col: str, sum_cols: list[str], partitions: int = 64) -> DataFrame:
-    """Add ``<c>_before`` (sum over rows with a smaller ``order_col``) and
-    ``<c>_upto`` (inclusive) for each ``c`` in ``sum_cols``.
+    """Add ``<c>_before`` (sum over rows with a smaller ``order_col``),
+    ``<c>_upto`` (inclusive) and ``<c>_total`` for each ``c`` in ``sum_cols``.
 
     ``df`` must be unique on ``order_col`` (aggregate first).  Rows are range
     partitioned on ``order_col`` (sampled bounds, so every partition gets a
@@ -61,9 +61,12 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: list[str], partition
                 .withColumn("_part", F.spark_partition_id())
                 .checkpoint())
     totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    # One row per partition: ordering these few rows in one place is cheap.
     w_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    w_all = Window.partitionBy(F.lit(0))
     offsets = totals.select("_part", *[F.coalesce(F.sum(f"_t_{c}").over(w_parts), F.lit(0)).alias(f"_o_{c}")
-                                       for c in sum_cols])
+                                       for c in sum_cols],
+                            *[F.sum(f"_t_{c}").over(w_all).alias(f"{c}_total") for c in sum_cols])
     w_local = Window.partitionBy("_part").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     out = ranged.join(F.broadcast(offsets), "_part")
     for c in sum_cols:

@@ -40,12 +40,11 @@ def roc_curve(scores: DataFrame, partitions: int = 64) -> DataFrame:
     """True and false positive rates at every distinct score threshold
     (positives/negatives with score >= threshold over P/N)."""
     cum = running_totals(score_counts(scores), "score", ["pos", "neg"], partitions)
-    totals = scores.agg(F.count_if(F.col("y_true") == 1).alias("_P"), F.count_if(F.col("y_true") == 0).alias("_N"))
-    joined = cum.join(F.broadcast(totals), how="inner", on=F.lit(True))
-    return joined.select(
+    p, n = F.col("pos_total"), F.col("neg_total")
+    return cum.select(
         F.col("score").alias("threshold"),
-        F.try_divide(F.col("_P") - F.col("pos_before"), F.col("_P").cast("double")).alias("tpr"),
-        F.try_divide(F.col("_N") - F.col("neg_before"), F.col("_N").cast("double")).alias("fpr"))
+        F.try_divide(p - F.col("pos_before"), p.cast("double")).alias("tpr"),
+        F.try_divide(n - F.col("neg_before"), n.cast("double")).alias("fpr"))
 
 
 def binned_auc(scores: DataFrame, bins_per_class: int = 2000, accuracy: int = 20_000) -> DataFrame:
@@ -86,22 +85,26 @@ def confusion(scores: DataFrame, cut: float = DECISION_CUT) -> DataFrame:
                       F.count_if(~pred & (y == 1)).alias("fn"), F.count_if(~pred & (y == 0)).alias("tn"))
 
 
+METRICS_SCHEMA = ("auc double, f1 double, precision double, recall double, accuracy double, "
+                  "n_train long, n_test long")
+
+
 def threshold_metrics(scores: DataFrame, auc: DataFrame, n_train: DataFrame, cut: float = DECISION_CUT) -> DataFrame:
     """AUC, F1, precision, recall and accuracy at ``cut``, with train and test
-    sizes; a ratio with a zero denominator is 0.  ``n_train`` is a one-row
-    frame with column ``n_train``."""
-    c = confusion(scores, cut)
-    tp, fp, fn, tn = (F.col(x).cast("double") for x in ("tp", "fp", "fn", "tn"))
-    precision = F.coalesce(F.try_divide(tp, tp + fp), F.lit(0.0))
-    recall = F.coalesce(F.try_divide(tp, tp + fn), F.lit(0.0))
-    m = c.select(precision.alias("precision"), recall.alias("recall"),
-                 F.coalesce(F.try_divide(tp + tn, tp + fp + fn + tn), F.lit(0.0)).alias("accuracy"),
-                 (F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")).alias("n_test"))
-    f1 = F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")),
-                    F.lit(0.0))
-    return (m.join(auc, how="inner", on=F.lit(True)).join(n_train, how="inner", on=F.lit(True))
-            .select("auc", f1.alias("f1"), "precision", "recall", "accuracy",
-                    F.col("n_train").cast("long"), F.col("n_test").cast("long")))
+    sizes; a ratio with a zero denominator is 0.  ``auc`` and ``n_train`` are
+    one-row frames; the three one-row results are combined as plain numbers."""
+    c = confusion(scores, cut).first()
+    tp, fp, fn, tn = c["tp"], c["fp"], c["fn"], c["tn"]
+
+    def ratio(a, b):
+        return a / b if b else 0.0
+
+    precision, recall = ratio(tp, tp + fp), ratio(tp, tp + fn)
+    f1 = ratio(2 * precision * recall, precision + recall)
+    accuracy = ratio(tp + tn, tp + fp + fn + tn)
+    row = (auc.first()["auc"], float(f1), float(precision), float(recall), float(accuracy),
+           int(n_train.first()["n_train"]), int(tp + fp + fn + tn))
+    return scores.sparkSession.createDataFrame([row], METRICS_SCHEMA)
 
 
 def calibration(scores: DataFrame, bands: int = 10) -> DataFrame:

@@ -27,7 +27,10 @@ def panel_summary(labeled: DataFrame, split_rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("complete_rows"),
         F.count_if(train).alias("train_rows"), F.count_if(test).alias("test_rows"),
         F.count_if(train & pos).alias("train_positives"), F.count_if(test & pos).alias("test_positives"))
-    return a.join(b, how="inner", on=F.lit(True))
+    counts = {**a.first().asDict(), **b.first().asDict()}
+    names = a.columns + b.columns
+    schema = ", ".join(f"{c} long" for c in names)
+    return labeled.sparkSession.createDataFrame([tuple(counts[c] for c in names)], schema)
 
 
 def feature_correlations(rows: DataFrame) -> DataFrame:
