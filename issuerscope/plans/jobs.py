@@ -46,10 +46,12 @@ def validate_quotes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def restated_price_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions whose adjusted close landed in two or more versions, first and current value."""
     return prices.restated_price_audit(RawTables(spark, base_dir).quotes)
 
 
 def late_quote_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per ticker: rows landed, rows landed more than a day late, worst delay in days."""
     return prices.late_quote_report(RawTables(spark, base_dir).quotes)
 
 
@@ -66,36 +68,44 @@ def upsert_quotes(spark: SparkSession, base_dir: str, cutoff: str = "2023-01-01
 
 
 def calendar_alignment(spark: SparkSession, base_dir: str, tickers=None, start=prices.DEFAULT_START) -> DataFrame:
+    """Every issuer on every date of the combined calendar, last price carried forward."""
     return stages.aligned_prices(RawTables(spark, base_dir), tickers, start)
 
 
 def technical_factors(spark: SparkSession, base_dir: str, tickers=None, start=prices.DEFAULT_START) -> DataFrame:
+    """7/30-row returns, volatility, momentum and 90-row drawdown on the aligned calendar."""
     return stages.technical(RawTables(spark, base_dir), tickers, start)
 
 
 def latest_factors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each issuer's most recent technical factor row."""
     return panel.latest_rows(stages.technical(RawTables(spark, base_dir)))
 
 
 def drawdown_screen(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` issuers furthest below their 90-row peak on their latest date."""
     return panel.drawdown_screen(panel.latest_rows(stages.technical(RawTables(spark, base_dir))), k)
 
 
 def return_dispersion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per date: approximate 10th/50th/90th percentiles of the 30-row return across issuers."""
     return panel.return_dispersion(stages.technical(RawTables(spark, base_dir)))
 
 
 def issuer_query_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each issuer's news search term: the ticker cut at its first dot."""
     issuers = RawTables(spark, base_dir).issuers
     return issuers.select("ticker", query_term("ticker").alias("query"))
 
 
 def issuer_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per listed issuer: first/last priced session, session count, headline counts."""
     raw = RawTables(spark, base_dir)
     return profile.issuer_coverage(raw.issuers, stages.price_table(raw), raw.headlines)
 
 
 def keyed_merge(spark: SparkSession, base_dir: str, how: str = "left") -> DataFrame:
+    """Issuer reference data joined to the latest technical factors on ticker, any join type."""
     raw = RawTables(spark, base_dir)
     left = raw.issuers.select("ticker", "issuer_name", "country", "sector")
     right = panel.latest_rows(stages.technical(raw)).select("ticker", "date", "price", "mdd_90d")
@@ -105,15 +115,18 @@ def keyed_merge(spark: SparkSession, base_dir: str, how: str = "left") -> DataFr
 # ---------------------------------------------------------------- macro
 
 def macro_payload_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable (year, value) entry of every raw macro payload."""
     return macro.payload_entries(RawTables(spark, base_dir).macro_payloads)
 
 
 def macro_payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the macro payloads that give no entry, with the reason."""
     q = macro.payload_quarantine(RawTables(spark, base_dir).macro_payloads)
     return _store(spark, "macro-check").write(q, "macro_quarantine")
 
 
 def macro_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per country and year: mean GDP growth and inflation of each indicator's latest download."""
     return macro.macro_pivot(RawTables(spark, base_dir).macro_payloads)
 
 
@@ -126,15 +139,18 @@ def ingest_macro(spark: SparkSession, base_dir: str, country: str = stages.DEFAU
 
 
 def macro_daily(spark: SparkSession, base_dir: str, country: str = stages.DEFAULT_COUNTRY) -> DataFrame:
+    """One country's annual macro values as a daily step series, first to last 1 January."""
     return stages.macro_daily(RawTables(spark, base_dir), country)
 
 
 def macro_daily_open_ended(spark: SparkSession, base_dir: str, country: str = stages.DEFAULT_COUNTRY,
                            end: str = DEFAULT_AS_OF) -> DataFrame:
+    """The daily macro series carried past the last published year up to ``end``."""
     return stages.macro_daily(RawTables(spark, base_dir), country, end=end)
 
 
 def macro_join(spark: SparkSession, base_dir: str, country: str = stages.DEFAULT_COUNTRY) -> DataFrame:
+    """Technical factor rows with the same-date macro values of one country."""
     raw = RawTables(spark, base_dir)
     return macro.attach_macro(stages.technical(raw), stages.macro_daily(raw, country))
 
@@ -142,27 +158,33 @@ def macro_join(spark: SparkSession, base_dir: str, country: str = stages.DEFAULT
 # ---------------------------------------------------------------- news
 
 def headline_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the archive with one row per delivered item id."""
     deduped = news.dedup_items(RawTables(spark, base_dir).headlines)
     return _store(spark, "headlines").write(deduped, "headlines_dedup")
 
 
 def news_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per issuer and UTC day: items, mean sentiment, scored items, negative share."""
     return news.news_daily(RawTables(spark, base_dir).headlines)
 
 
 def news_recent(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, lookback_days: int = 90) -> DataFrame:
+    """Items published from 00:00 UTC of ``as_of - lookback_days`` on."""
     return news.news_recent(RawTables(spark, base_dir).headlines, as_of, lookback_days)
 
 
 def recent_headlines(spark: SparkSession, base_dir: str, k: int = 50, ticker: str | None = None) -> DataFrame:
+    """Each issuer's ``k`` newest headlines for the drill-down."""
     return news.recent_headlines(RawTables(spark, base_dir).headlines, k, ticker)
 
 
 def approx_headline_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per issuer and month: exact item count and estimated distinct links."""
     return news.headline_reach(RawTables(spark, base_dir).headlines)
 
 
 def negative_news_spikes(spark: SparkSession, base_dir: str, k: int = 100, min_items: int = 10) -> DataFrame:
+    """Issuer-days with the highest negative share among days with enough items."""
     return news.negative_news_spikes(news.news_daily(RawTables(spark, base_dir).headlines), k, min_items)
 
 
@@ -175,11 +197,13 @@ def headline_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per ``<item>`` of every feed download, with position, title, link and time."""
     return feeds.feed_items(RawTables(spark, base_dir).feed_payloads).select(
         "fetch_id", "ticker", "position", "title", "link", "published_utc")
 
 
 def feed_payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the feed downloads that give no item, with the reason."""
     q = feeds.feed_quarantine(RawTables(spark, base_dir).feed_payloads)
     return _store(spark, "feed-check").write(q, "feed_quarantine")
 
@@ -200,22 +224,26 @@ def ingest_news_feeds(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_A
 
 def build_features(spark: SparkSession, base_dir: str, tickers=None, start=prices.DEFAULT_START,
                    country: str = stages.DEFAULT_COUNTRY) -> DataFrame:
+    """Write and return the issuer-day feature table."""
     f = stages.features(RawTables(spark, base_dir), tickers, start, country)
     return _store(spark, "features").write(f, "features")
 
 
 def features_missing_sources(spark: SparkSession, base_dir: str, macro_present: bool = False,
                              news_present: bool = False) -> DataFrame:
+    """The feature table built without the macro and/or the news input."""
     return stages.features(RawTables(spark, base_dir), macro_present=macro_present, news_present=news_present)
 
 
 def country_macro_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feature table with each issuer's macro values from its own country."""
     raw = RawTables(spark, base_dir)
     rows = macro.attach_country_macro(stages.technical(raw), raw.issuers, stages.country_macro_daily(raw))
     return feat.attach_news(rows, news.news_daily(raw.headlines))
 
 
 def features_as_of(spark: SparkSession, base_dir: str, as_of: str = "2025-06-30") -> DataFrame:
+    """Each issuer's latest feature row on or before ``as_of`` (point-in-time snapshot)."""
     return panel.rows_as_of(stages.features(RawTables(spark, base_dir)), as_of)
 
 
@@ -229,20 +257,24 @@ def csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def label_distress(spark: SparkSession, base_dir: str, horizon: int = 30, threshold: float = -0.10) -> DataFrame:
+    """Write and return the labeled table: forward 30-row return and distress flag."""
     labeled = stages.labeled(RawTables(spark, base_dir), horizon, threshold)
     return _store(spark, "labeled").write(labeled, "labeled")
 
 
 def label_distress_known(spark: SparkSession, base_dir: str, horizon: int = 30,
                          threshold: float = -0.10) -> DataFrame:
+    """Labeled rows whose forward return is known (unlabeled tail dropped)."""
     return feat.known_labels(stages.labeled(RawTables(spark, base_dir), horizon, threshold))
 
 
 def complete_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labeled rows with all ten features and the label present."""
     return feat.complete_cases(stages.labeled(RawTables(spark, base_dir)))
 
 
 def distress_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of consecutive distress-labelled rows per issuer."""
     return feat.distress_episodes(stages.labeled(RawTables(spark, base_dir)))
 
 
@@ -258,6 +290,7 @@ def sector_drawdown_breadth(spark: SparkSession, base_dir: str, cut: float = -0.
 
 
 def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of the 45 feature pairs on the complete cases."""
     return profile.feature_correlations(feat.complete_cases(stages.labeled(RawTables(spark, base_dir))))
 
 
@@ -272,21 +305,25 @@ def _split_rows(raw: RawTables, train_share: float = 0.8, impute: bool = False)
 
 
 def time_split(spark: SparkSession, base_dir: str, train_share: float = 0.8) -> DataFrame:
+    """Chronological train/test split of the complete cases."""
     rows = model.assign_split(feat.complete_cases(stages.labeled(RawTables(spark, base_dir))), train_share)
     return rows.select("date", "ticker", "split", "distress")
 
 
 def panel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row counts of the labelled panel and of the train/test split."""
     labeled = stages.labeled(RawTables(spark, base_dir)).checkpoint()
     return profile.panel_summary(labeled, model.assign_split(feat.complete_cases(labeled)))
 
 
 def scaler_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training mean and population std of each feature."""
     split = _split_rows(RawTables(spark, base_dir))
     return model.scaler_stats(split.where(F.col("split") == "train"))
 
 
 def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Balanced class weights of the training rows."""
     split = _split_rows(RawTables(spark, base_dir))
     return model.class_weights(split.where(F.col("split") == "train"))
 
@@ -306,11 +343,13 @@ def train_distress_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_distress_model_imputed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the model on all labeled rows with missing features set to 0."""
     fitted, _ = _fit(RawTables(spark, base_dir), impute=True)
     return _store(spark, "model-imputed").write(fitted, "model")
 
 
 def coefficient_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fitted model's raw-scale coefficients ranked by magnitude."""
     fitted, _ = _fit(RawTables(spark, base_dir))
     return model.coefficient_ranking(fitted)
 
@@ -321,31 +360,37 @@ def _holdout(raw: RawTables) -> tuple[DataFrame, DataFrame]:
 
 
 def holdout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the holdout scores beside the true labels."""
     scores, _ = _holdout(RawTables(spark, base_dir))
     return _store(spark, "holdout").write(scores, "test_scores")
 
 
 def holdout_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact ROC AUC of the holdout scores (ties count half)."""
     scores, _ = _holdout(RawTables(spark, base_dir))
     return evaluation.exact_auc(scores.checkpoint())
 
 
 def holdout_auc_binned(spark: SparkSession, base_dir: str) -> DataFrame:
+    """ROC AUC of the holdout estimated from quantile bins."""
     scores, _ = _holdout(RawTables(spark, base_dir))
     return evaluation.binned_auc(scores.checkpoint())
 
 
 def holdout_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout confusion counts at the 0.5 cut."""
     scores, _ = _holdout(RawTables(spark, base_dir))
     return evaluation.confusion(scores)
 
 
 def holdout_roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Holdout true/false positive rates at every distinct score."""
     scores, _ = _holdout(RawTables(spark, base_dir))
     return evaluation.roc_curve(scores.checkpoint())
 
 
 def holdout_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted versus observed distress rate in ten score bands."""
     scores, _ = _holdout(RawTables(spark, base_dir))
     return evaluation.calibration(scores)
 
@@ -376,28 +421,34 @@ def score_issuers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def latest_explanations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return each issuer's latest score and contributions."""
     latest = scoring.latest_explanations(_scores(RawTables(spark, base_dir)))
     return _store(spark, "explanations").write(latest, "latest_explanations")
 
 
 def explanation_ranking(spark: SparkSession, base_dir: str, ticker: str | None = None) -> DataFrame:
+    """Each issuer's latest contributions as long rows ranked by magnitude."""
     return scoring.explanation_ranking(scoring.latest_explanations(_scores(RawTables(spark, base_dir))), ticker)
 
 
 def score_trend(spark: SparkSession, base_dir: str, ticker: str = "VRTA.NS") -> DataFrame:
+    """One issuer's score and price history in date order."""
     return scoring.score_trend(_scores(RawTables(spark, base_dir)), ticker)
 
 
 def distress_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Issuer-days on which the score crosses up through 0.5."""
     return scoring.distress_alerts(_scores(RawTables(spark, base_dir)))
 
 
 def country_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest scores by country and sector with subtotals and a grand total."""
     raw = RawTables(spark, base_dir)
     return scoring.country_risk_rollup(scoring.latest_explanations(_scores(raw)), raw.issuers)
 
 
 def score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per date: approximate 10th/50th/90th score percentiles across issuers."""
     return scoring.score_quantiles(_scores(RawTables(spark, base_dir)))
 
 
