@@ -46,7 +46,7 @@ def replicate(df: DataFrame, count_col: str, chunk: int = 100_000) -> DataFrame:
     return out.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_rows")))).select(*cols)
 
 
-def running_totals(df: DataFrame, order_col: str, sum_cols: list[str], partitions: int = 64) -> DataFrame:
+def running_totals(df: DataFrame, order_col: str, sum_cols: list[str], partitions: int | None = None) -> DataFrame:
     """Add ``<c>_before`` (sum over rows with a smaller ``order_col``),
     ``<c>_upto`` (inclusive) and ``<c>_total`` for each ``c`` in ``sum_cols``.
 
@@ -54,9 +54,12 @@ def running_totals(df: DataFrame, order_col: str, sum_cols: list[str], partition
     partitioned on ``order_col`` (sampled bounds, so every partition gets a
     similar number of keys), each partition's totals (one row per partition)
     are turned into offsets, and a window inside each partition adds the local
-    running sum.  No step puts all rows in one partition.
+    running sum.  No step puts all rows in one partition.  ``partitions``
+    defaults to ``spark.sql.shuffle.partitions``.
     """
     checkpoint_root(df.sparkSession)
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(partitions, order_col)
                 .withColumn("_part", F.spark_partition_id())
                 .checkpoint())

@@ -24,7 +24,7 @@ def score_counts(scores: DataFrame) -> DataFrame:
         F.count_if(F.col("y_true") == 1).alias("pos"), F.count_if(F.col("y_true") == 0).alias("neg"))
 
 
-def exact_auc(scores: DataFrame, partitions: int = 64) -> DataFrame:
+def exact_auc(scores: DataFrame, partitions: int | None = None) -> DataFrame:
     """Exact ROC AUC, ties counted as half; NULL when a class is absent.
 
     ``AUC = sum_s pos_s * (neg_below_s + neg_s / 2) / (P * N)`` over distinct
@@ -36,7 +36,7 @@ def exact_auc(scores: DataFrame, partitions: int = 64) -> DataFrame:
     return agg.select(auc.cast("double").alias("auc"))
 
 
-def roc_curve(scores: DataFrame, partitions: int = 64) -> DataFrame:
+def roc_curve(scores: DataFrame, partitions: int | None = None) -> DataFrame:
     """True and false positive rates at every distinct score threshold
     (positives/negatives with score >= threshold over P/N)."""
     cum = running_totals(score_counts(scores), "score", ["pos", "neg"], partitions)
