@@ -15,11 +15,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class RawTables:
-    """Lazy access to the landed tables of one folder: ``raw.quotes``, ``raw.headlines``..."""
+    """Lazy access to the landed tables of one folder: ``raw.quotes``, ``raw.headlines``...
+
+    Timestamps in the tables are UTC and every day boundary in the jobs is a
+    UTC midnight, so the session time zone is set to UTC here as well.
+    """
 
     def __init__(self, spark: SparkSession, base_dir: str):
         self.spark = spark
         self.base_dir = base_dir
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
