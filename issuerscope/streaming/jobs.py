@@ -47,13 +47,17 @@ def quote_upsert_stream(spark: SparkSession, landing: str, table_path: str, chec
 
 
 def news_daily_stream(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
-                      files_per_batch: int | None = 1) -> StreamingQuery:
+                      files_per_batch: int | None = 1, state_partitions: int | None = None) -> StreamingQuery:
     """Maintain the per-issuer daily sentiment aggregates from landed headlines.
 
     Item ids seen in earlier batches are kept in the state store, so a
     re-delivered item never counts twice; the running aggregates per
     ``(ticker, day)`` are also kept in state, and every updated day is written
     over its row of the table (a replace, so replaying a batch is harmless).
+
+    ``state_partitions`` fixes the number of state partitions when the
+    checkpoint is first created (default: the session's shuffle partitions);
+    size it to the expected state, since every micro-batch visits them all.
     """
     for key, value in STATE_STORE.items():
         spark.conf.set(key, value)
@@ -72,8 +76,16 @@ def news_daily_stream(spark: SparkSession, landing: str, table_path: str, checkp
             "news_sent_count", (F.col("_neg") / F.col("items")).alias("news_sent_neg_rate"))
         table.merge(rows, replace_with_new(["ticker", "date"]))
 
-    return (daily.writeStream.outputMode("update").foreachBatch(apply)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (daily.writeStream.outputMode("update").foreachBatch(apply)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()  # the running query keeps its own copy of the settings
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def score_stream(spark: SparkSession, landing: str, model: Model, scores_path: str, checkpoint: str,
