@@ -1,4 +1,5 @@
-"""Macro payload flattening, pivot and daily step series."""
+"""Macro payload flattening, pivot and daily step series.  The payloads here,
+broken ones included, are made up for the tests."""
 
 import datetime as dt
 

@@ -1,4 +1,5 @@
-"""Headline de-duplication, daily aggregates, recency and top-k reports."""
+"""Headline de-duplication, daily aggregates, recency and top-k reports.
+Headline rows built here are made up for the tests."""
 
 import datetime as dt
 

@@ -1,4 +1,5 @@
-"""Current price versions, quote checks and in-place upserts."""
+"""Current price versions, quote checks and in-place upserts.  Quotes built
+here are made up for the tests."""
 
 import datetime as dt
 

@@ -1,4 +1,5 @@
-"""Streaming jobs: results after a stop and restart equal the batch results."""
+"""Streaming jobs: results after a stop and restart equal the batch results.
+Rows built here are made up for the tests."""
 
 import datetime as dt
 
