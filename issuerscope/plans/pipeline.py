@@ -50,7 +50,14 @@ class Pipeline:
     def __init__(self, spark: SparkSession, base_dir: str, root: str, *, tickers=None,
                  start=prices.DEFAULT_START, country: str = stages.DEFAULT_COUNTRY, as_of=None,
                  lookback_days: int = 90, horizon: int = 30, threshold: float = -0.10,
-                 train_share: float = 0.8):
+                 train_share: float = 0.8, news_source: str = "feeds", usable_only: bool = False):
+        """``news_source`` is ``feeds`` (the latest feed download per issuer, as
+        of ``as_of``) or ``archive`` (the whole de-duplicated headline archive
+        with its vendor scores); ``usable_only`` makes the macro stage take each
+        indicator's latest download that gives an entry."""
+        if news_source not in ("feeds", "archive"):
+            raise ValueError(f"news_source must be 'feeds' or 'archive', not {news_source!r}")
+        self.news_source, self.usable_only = news_source, usable_only
         self.spark = spark
         self.raw = RawTables(spark, base_dir)
         self.store = TableStore(spark, root)
@@ -63,10 +70,18 @@ class Pipeline:
         self.store.write(prices.ingest_prices(self.raw.quotes, self.tickers, self.start), "prices")
 
     def stage_macro(self) -> None:
-        macro.warn_unusable(self.raw.macro_payloads, self.country)
-        self.store.write(macro.ingest_macro(self.raw.macro_payloads, self.country), "macro")
+        macro.warn_unusable(self.raw.macro_payloads, self.country, self.usable_only)
+        self.store.write(macro.ingest_macro(self.raw.macro_payloads, self.country, self.usable_only), "macro")
 
     def stage_news(self) -> None:
+        if self.news_source == "archive":
+            items = news.dated_items(self.raw.headlines, ("item_id", "ticker", "query", "title", "sentiment", "link",
+                                                          "published_utc"))
+            if self.tickers is not None:
+                items = items.where(F.col("ticker").isin(list(self.tickers)))
+            table = items.withColumn("date", F.to_date("published_utc"))
+            self.store.write(table.select(*[F.col(f.name).cast(f.dataType) for f in NEWS.fields]), "news")
+            return
         as_of = self.as_of or self.raw.feed_payloads.agg(F.max(F.to_date("fetched_at"))).first()[0]
         table, quarantine = feeds.news_from_feeds(self.raw.feed_payloads, self.raw.lexicon, as_of,
                                                   self.lookback_days, self.tickers)

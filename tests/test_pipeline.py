@@ -43,3 +43,14 @@ def test_flow_stops_clearly_without_complete_cases_then_resumes(spark):
     before = sorted(map(tuple, flow.store.read("latest_explanations").collect()))
     flow.run("scores")
     assert sorted(map(tuple, flow.store.read("latest_explanations").collect())) == before
+
+
+def test_flow_with_archive_news_and_usable_macro_runs_end_to_end(spark):
+    flow = Pipeline(spark, SF, run_folder(spark, "flow-archive"), news_source="archive", usable_only=True)
+    latest = flow.run()
+    assert latest.count() == flow.store.read("features").select("ticker").distinct().count()
+    model = flow.store.read("model").orderBy("position").collect()
+    assert [r.feature for r in model][:2] == ["ret_7d", "ret_30d"]
+    assert abs(model[1].coef_std - model[3].coef_std) < 1e-6  # ret_30d and mom_30d are equal columns
+    test_scores = flow.store.read("test_scores")
+    assert test_scores.count() > 0 and test_scores.where("score < 0 or score > 1").count() == 0
