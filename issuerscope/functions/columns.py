@@ -29,16 +29,24 @@ def utc_day(ts: str | Column) -> Column:
     return F.to_date(c)
 
 
+# RFC 822 zone names and their UTC offsets.
+RFC822_ZONES = {"UT": "+0000", "GMT": "+0000", "Z": "+0000", "UTC": "+0000",
+                "EST": "-0500", "EDT": "-0400", "CST": "-0600", "CDT": "-0500",
+                "MST": "-0700", "MDT": "-0600", "PST": "-0800", "PDT": "-0700"}
+
+
 def rfc822_to_timestamp(text: str | Column) -> Column:
     """Parse an RFC 822 date such as ``Mon, 01 Jan 2024 10:00:00 GMT``.
 
-    The weekday is ignored (dropped before parsing); ``GMT``/``UT``/``Z`` and
-    numeric offsets such as ``+0530`` are honoured; two-digit years are not
-    produced by feeds we read and give NULL. Unparseable text gives NULL.
+    The weekday is ignored (dropped before parsing); the zone names of
+    ``RFC822_ZONES`` and numeric offsets such as ``+0530`` are honoured, a
+    missing zone is read as UTC; two-digit years give NULL, as does any other
+    unparseable text.
     """
     c = F.col(text) if isinstance(text, str) else text
     body = F.trim(F.regexp_replace(c, r"^\s*[A-Za-z]{3,},\s*", ""))
-    body = F.regexp_replace(body, r"\s+(GMT|UTC|UT|Z)$", " +0000")
+    for name, offset in RFC822_ZONES.items():
+        body = F.regexp_replace(body, rf"\s+{name}$", f" {offset}")
     body = F.regexp_replace(body, r"\s+", " ")
     with_offset = F.coalesce(
         F.try_to_timestamp(body, F.lit("d MMM yyyy HH:mm:ss Z")),

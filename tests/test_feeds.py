@@ -63,9 +63,11 @@ def test_latest_fetch_before_end_of_day_counts(spark):
 
 def test_scalar_parsers(spark):
     df = spark.createDataFrame([("BRK.B.X", "Tue, 5 Mar 2024 07:08:09 +0530", "2024-03-05T07:08:09+05:30"),
-                                ("ABC", "garbage", "2024-03-05T07:08:09.250Z")], "t string, r string, i string")
+                                ("ABC", "garbage", "2024-03-05T07:08:09.250Z"),
+                                ("X.Y", "05 Mar 2024 01:00 EST", "2024-03-05 06:00:00")], "t string, r string, i string")
     out = df.select(query_term("t").alias("q"), rfc822_to_timestamp("r").alias("r"),
                     iso8601_to_timestamp("i").alias("i")).collect()
-    assert [r.q for r in out] == ["BRK", "ABC"]
+    assert [r.q for r in out] == ["BRK", "ABC", "X"]
     assert out[0].r == dt.datetime(2024, 3, 5, 1, 38, 9) == out[0].i
     assert out[1].r is None and out[1].i == dt.datetime(2024, 3, 5, 7, 8, 9)
+    assert out[2].q == "X" and out[2].r == dt.datetime(2024, 3, 5, 6, 0) == out[2].i
