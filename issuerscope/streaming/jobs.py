@@ -2,7 +2,8 @@
 
 Each job reads a folder where new Parquet files land, processes them in
 micro-batches and records its progress in a checkpoint folder, so a stopped
-job resumes where it left off.  Table updates are idempotent merges (see
+job resumes where it left off.  By default a job drains what has landed and
+stops; any Structured Streaming trigger can be passed instead.  Table updates are idempotent merges (see
 ``tables``), and the score series uses the file sink's own commit log, so a
 micro-batch replayed after a failure is never applied twice.
 """
@@ -20,6 +21,10 @@ from ..schemas import FEATURE_TABLE, HEADLINES, NEWS_DAILY, QUOTES, SCORES
 from .tables import BucketedTable, replace_with_new
 from .upsert import PriceTable
 
+# Default trigger: process what has landed, then stop.  Pass for instance
+# ``{"processingTime": "1 minute"}`` to keep a job running.
+DRAIN = {"availableNow": True}
+
 STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
@@ -32,7 +37,7 @@ def _source(spark: SparkSession, folder: str, schema, files_per_batch: int | Non
 
 
 def quote_upsert_stream(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
-                        files_per_batch: int | None = 1) -> StreamingQuery:
+                        files_per_batch: int | None = 1, trigger: dict | None = None) -> StreamingQuery:
     """Upsert each micro-batch of landed quotes into the prices table.
     Late rows still update their session; an older version never overwrites
     a newer one.  Runs until the landed files are processed."""
@@ -43,11 +48,12 @@ def quote_upsert_stream(spark: SparkSession, landing: str, table_path: str, chec
 
     stream = _source(spark, landing, QUOTES, files_per_batch)
     return (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or DRAIN)).start())
 
 
 def news_daily_stream(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
-                      files_per_batch: int | None = 1, state_partitions: int | None = None) -> StreamingQuery:
+                      files_per_batch: int | None = 1, state_partitions: int | None = None,
+                      trigger: dict | None = None) -> StreamingQuery:
     """Maintain the per-issuer daily sentiment aggregates from landed headlines.
 
     Item ids seen in earlier batches are kept in the state store, so a
@@ -77,7 +83,7 @@ def news_daily_stream(spark: SparkSession, landing: str, table_path: str, checkp
         table.merge(rows, replace_with_new(["ticker", "date"]))
 
     writer = (daily.writeStream.outputMode("update").foreachBatch(apply)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+              .option("checkpointLocation", checkpoint).trigger(**(trigger or DRAIN)))
     if state_partitions is None:
         return writer.start()
     previous = spark.conf.get("spark.sql.shuffle.partitions")
@@ -89,7 +95,7 @@ def news_daily_stream(spark: SparkSession, landing: str, table_path: str, checkp
 
 
 def score_stream(spark: SparkSession, landing: str, model: Model, scores_path: str, checkpoint: str,
-                 files_per_batch: int | None = 1) -> StreamingQuery:
+                 files_per_batch: int | None = 1, trigger: dict | None = None) -> StreamingQuery:
     """Score landed feature rows with a fixed model and append them to the
     per-issuer score table (partitioned by ticker).  The file sink commits
     each micro-batch once, so a restart never writes a row twice."""
@@ -97,4 +103,4 @@ def score_stream(spark: SparkSession, landing: str, model: Model, scores_path: s
     scored = score_rows(stream, model).select(*SCORES.fieldNames())
     return (scored.writeStream.format("parquet").partitionBy("ticker")
             .option("checkpointLocation", checkpoint).option("path", scores_path)
-            .trigger(availableNow=True).start())
+            .trigger(**(trigger or DRAIN)).start())
