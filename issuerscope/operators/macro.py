@@ -148,6 +148,12 @@ def daily_steps(macro: DataFrame, keys: list[str] | None = None, end=None) -> Da
     return spans.select(*keys, F.explode(F.sequence("date", "_stop")).alias("date"), *cols)
 
 
+def with_publication_lag(macro: DataFrame, days: int) -> DataFrame:
+    """Make each annual row visible only ``days`` after its 1 January, so a
+    daily series built from it does not look ahead of the figure's release."""
+    return macro.withColumn("date", F.date_add("date", days)) if days else macro
+
+
 def attach_macro(rows: DataFrame, macro_daily: DataFrame | None,
                  max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Left-join daily macro values by date (NULL columns when absent).  The

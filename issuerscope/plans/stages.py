@@ -27,8 +27,13 @@ def technical(raw: RawTables, tickers=None, start=prices.DEFAULT_START) -> DataF
     return panel.technical_factors(aligned_prices(raw, tickers, start))
 
 
-def macro_daily(raw: RawTables, country: str = DEFAULT_COUNTRY, end=None, usable_only: bool = False) -> DataFrame:
-    return macro.daily_steps(macro.ingest_macro(raw.macro_payloads, country, usable_only), end=end)
+def macro_daily(raw: RawTables, country: str = DEFAULT_COUNTRY, end=None, usable_only: bool = False,
+                publication_lag_days: int = 0) -> DataFrame:
+    """Daily macro steps of one country; ``publication_lag_days`` delays each
+    year's figure (0 keeps the 1 January dating)."""
+    annual = macro.with_publication_lag(macro.ingest_macro(raw.macro_payloads, country, usable_only),
+                                        publication_lag_days)
+    return macro.daily_steps(annual, end=end)
 
 
 def country_macro_daily(raw: RawTables) -> DataFrame:

@@ -76,3 +76,11 @@ def test_skipped_indicator_is_reported(spark, caplog):
     assert macro.unusable_indicators(p, "XX") == [(cpi, "no_download"), (gdp, "no_download")]
     rows = macro.ingest_macro(p, "IN").collect()
     assert [(r.gdp_growth, r.inflation) for r in rows] == [(1.0, None)]
+
+
+def test_publication_lag_delays_each_year(spark):
+    annual = spark.createDataFrame([(dt.date(2018, 1, 1), 1.0, 2.0), (dt.date(2019, 1, 1), 3.0, 4.0)],
+                                   "date date, gdp_growth double, inflation double")
+    daily = {r.date: r.gdp_growth for r in macro.daily_steps(macro.with_publication_lag(annual, 120)).collect()}
+    assert min(daily) == dt.date(2018, 5, 1)
+    assert daily[dt.date(2019, 4, 30)] == 1.0 and daily[dt.date(2019, 5, 1)] == 3.0
