@@ -8,16 +8,17 @@ exclamation and question marks; the sum is normalised with
 ``s / sqrt(s^2 + 15)``.
 
 As a Spark job: titles are split into tokens, exploded into one row per token
-with its position and its three preceding tokens, joined to the
-(size-checked, broadcast) lexicon so that only sentiment tokens survive,
-adjusted by the rules, summed per headline and joined back.  Headlines without a
-lexicon token score 0.  The lexicon is an input table, not a constant.
+with its position and its three preceding tokens, left-joined to the
+(size-checked, broadcast) lexicon, adjusted by the rules and summed per
+headline.  Headlines without a lexicon token score 0.  The lexicon is an
+input table, not a constant.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators.common import broadcast_if_small
 
@@ -71,12 +72,23 @@ def _negated(word: Column) -> Column:
 def score_titles(rows: DataFrame, keys: list[str], lexicon: DataFrame, title: str = "title",
                  out: str = "sentiment") -> DataFrame:
     """Add column ``out`` with the rule-based score of ``title`` to ``rows``
-    (unique on ``keys``)."""
+    (unique on ``keys``).
+
+    Every row is exploded into its tokens (a row without tokens keeps one
+    empty token), left-joined to the broadcast lexicon and summed back by the
+    row's own columns.  The sum combines map-side, and when ``rows`` is already
+    hash-partitioned by those columns (as a de-duplicated table is) the
+    aggregation needs no further shuffle; there is no join back.
+    """
+    floats = [f.name for f in rows.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
+    group = [c for c in rows.columns if c not in floats]
+    if not set(keys) <= set(group):
+        raise ValueError("keys must not be floating-point columns")
     words = F.filter(F.transform(F.split(F.coalesce(F.col(title), F.lit("")), r"\s+"), _strip),
                      lambda w: F.length(w) > 1)
-    base = rows.select(*keys, words.alias("_w"))
+    base = rows.select(*rows.columns, words.alias("_w"))
     base = base.select(
-        *keys, "_w",
+        *rows.columns, "_w",
         (F.exists("_w", _is_caps) & F.exists("_w", lambda w: ~_is_caps(w))).alias("_capdiff"),
         F.array_position(F.transform("_w", F.lower), "but").alias("_but"))
 
@@ -86,12 +98,12 @@ def score_titles(rows: DataFrame, keys: list[str], lexicon: DataFrame, title: st
         prev = [F.when(i >= d, F.element_at(F.col("_w"), i + 1 - d)) for d in (1, 2, 3)]
         return F.struct(i.alias("i"), w.alias("tok"), prev[0].alias("p1"), prev[1].alias("p2"), prev[2].alias("p3"))
 
-    tokens = (base.select(*keys, "_capdiff", "_but", F.explode(F.transform("_w", token)).alias("_t"))
-              .select(*keys, "_capdiff", "_but", F.col("_t.i").alias("_i"), F.col("_t.tok").alias("_tok"),
+    tokens = (base.select(*rows.columns, "_capdiff", "_but", F.explode_outer(F.transform("_w", token)).alias("_t"))
+              .select(*rows.columns, "_capdiff", "_but", F.col("_t.i").alias("_i"), F.col("_t.tok").alias("_tok"),
                       F.col("_t.p1").alias("_p1"), F.col("_t.p2").alias("_p2"), F.col("_t.p3").alias("_p3")))
     lex = lexicon.select(F.lower("token").alias("_lt"), F.col("valence").alias("_v"))
     lex_side, _ = broadcast_if_small(lex)
-    hits = tokens.join(lex_side, F.lower(F.col("_tok")) == F.col("_lt"))
+    hits = tokens.join(lex_side, F.lower(F.col("_tok")) == F.col("_lt"), "left")
 
     v = F.col("_v")
     sign = F.signum(v)
@@ -116,7 +128,7 @@ def score_titles(rows: DataFrame, keys: list[str], lexicon: DataFrame, title: st
     pos1 = F.col("_i") + 1
     v = (F.when((but > 0) & (pos1 < but), v * BEFORE_BUT)
           .when((but > 0) & (pos1 > but), v * AFTER_BUT).otherwise(v))
-    sums = hits.groupBy(*keys).agg(F.sum(v).alias("_sum"))
+    summed = hits.groupBy(*group).agg(*[F.first(c).alias(c) for c in floats], F.sum(v).alias("_sum"))
 
     bangs = F.least(F.length(title) - F.length(F.regexp_replace(title, "!", "")), F.lit(MAX_EXCLAMATIONS))
     quests = F.length(title) - F.length(F.regexp_replace(title, r"\?", ""))
@@ -126,4 +138,4 @@ def score_titles(rows: DataFrame, keys: list[str], lexicon: DataFrame, title: st
     s = F.coalesce(F.col("_sum"), F.lit(0.0))
     s = s + F.signum(s) * emphasis
     compound = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s / F.sqrt(s * s + F.lit(NORM_ALPHA))))
-    return rows.join(sums, keys, "left").withColumn(out, compound).drop("_sum")
+    return summed.select(*rows.columns, compound.alias(out))
