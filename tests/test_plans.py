@@ -78,3 +78,20 @@ def test_results_do_not_depend_on_shuffle_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert a == b
+
+
+def test_sentiment_shuffles_the_archive_once(spark):
+    text = plan_text(jobs.headline_sentiment(spark, SF))
+    shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1, shuffles
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_top_k_reports_limit_before_the_shuffle(spark):
+    # Per-issuer top-k over raw headlines: a partial group limit runs before the shuffle.
+    text = plan_text(jobs.recent_headlines(spark, SF))
+    assert "WindowGroupLimit" in text and "Partial" in text
+    # Latest factor rows: the input is already partitioned by ticker, so the
+    # group limit needs no exchange of its own.
+    text = plan_text(jobs.latest_factors(spark, SF))
+    assert "WindowGroupLimit" in text
