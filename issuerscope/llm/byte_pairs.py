@@ -46,7 +46,7 @@ class ByteEncoder(dict):
     """Encodes texts with a ``tokenizers`` file of a byte-level BPE vocabulary.
 
     The mapping itself holds the ids (little-endian unsigned 32-bit) of words
-    already met; it starts anew when it holds ``MOST_WORDS``.
+    met first, up to ``MOST_WORDS`` of them, which are the frequent ones.
     """
 
     def __init__(self, file: bytes):
@@ -60,9 +60,9 @@ class ByteEncoder(dict):
         self.added = added
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        ids = self[word] = np.array(self.bpe.encode_ordinary(word), dtype="<u4").tobytes()
+        ids = np.array(self.bpe.encode_ordinary(word), dtype="<u4").tobytes()
+        if len(self) < MOST_WORDS:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:

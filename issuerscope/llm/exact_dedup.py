@@ -19,19 +19,25 @@ from pyspark.sql import functions as F
 from issuerscope.llm.common import keyed_text, read_table, saved
 from issuerscope.session import run_folder
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on the executors' disks, taking only the space it needs.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Hold a session setting for the length of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Hold session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -55,7 +61,7 @@ def follow_digests(spark: SparkSession, landing: str, state: str, updates: str)
     def write(batch: DataFrame, number: int) -> None:
         batch.withColumn("taken", F.lit(number)).write.mode("overwrite").parquet(f"{updates}/batch={number}")
 
-    with setting(spark, STATE_STORE, ROCKSDB):
+    with settings(spark, STATE_SETTINGS):
         query = (entries.writeStream.outputMode("update").foreachBatch(write)
                  .option("checkpointLocation", state).trigger(availableNow=True).start())
         query.awaitTermination()

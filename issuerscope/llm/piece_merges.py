@@ -26,7 +26,7 @@ SPACE = "▁"  # how pieces write a space
 CHUNKS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 #: Characters split into words at a time, and words kept per worker; both bound memory.
 SLICE_CHARS = 1 << 20
-MOST_WORDS = 700_000
+MOST_WORDS = 900_000
 
 
 class PieceCodec:
@@ -84,9 +84,6 @@ class PieceCodec:
     def learn(self, chunks: set[str]) -> None:
         """Encode words not met before and hold the result against the library's."""
         new = [c for c in chunks if c not in self.known]
-        if len(self.known) + len(new) > MOST_WORDS:
-            self.known.clear()
-            new = list(chunks)
         # After a line break, which merges with nothing, a word stands as it does within a text.
         lead = self.merge(SPACE) + self.merge("\n")
         ids = [self.merge(c) for c in new]
@@ -102,6 +99,8 @@ class PieceCodec:
         self.learn(set().union(*chunks))
         for parts in chunks:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, parts)), dtype="<i4")
+        while len(self.known) > MOST_WORDS:
+            self.known.popitem()  # the latest: frequent words came early
 
 
 @lru_cache(maxsize=2)

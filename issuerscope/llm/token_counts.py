@@ -82,9 +82,9 @@ class LongestMatch(dict):
         return tokens
 
     def __missing__(self, word: str) -> int:
-        if len(self) >= MOST_WORDS:
-            self.clear()
-        tokens = self[word] = self.count(word)
+        tokens = self.count(word)
+        if len(self) < MOST_WORDS:
+            self[word] = tokens
         return tokens
 
 
