@@ -40,14 +40,16 @@ def rfc822_to_timestamp(text: str | Column) -> Column:
 
     The weekday is ignored (dropped before parsing); the zone names of
     ``RFC822_ZONES`` and numeric offsets such as ``+0530`` are honoured, a
-    missing zone is read as UTC; two-digit years give NULL, as does any other
-    unparseable text.
+    missing zone is read as UTC; two-digit years lie in 1970 to 2069.  Any other
+    text gives NULL.
     """
     c = F.col(text) if isinstance(text, str) else text
     body = F.trim(F.regexp_replace(c, r"^\s*[A-Za-z]{3,},\s*", ""))
     for name, offset in RFC822_ZONES.items():
         body = F.regexp_replace(body, rf"\s+{name}$", f" {offset}")
     body = F.regexp_replace(body, r"\s+", " ")
+    body = F.regexp_replace(body, r"^(\d{1,2} [A-Za-z]{3}) ([7-9]\d) ", "$1 19$2 ")
+    body = F.regexp_replace(body, r"^(\d{1,2} [A-Za-z]{3}) ([0-6]\d) ", "$1 20$2 ")
     with_offset = F.coalesce(
         F.try_to_timestamp(body, F.lit("d MMM yyyy HH:mm:ss Z")),
         F.try_to_timestamp(body, F.lit("d MMM yyyy HH:mm Z")),

@@ -32,7 +32,7 @@ def exact_auc(scores: DataFrame, partitions: int | None = None) -> DataFrame:
     cum = running_totals(score_counts(scores), "score", ["neg"], partitions)
     agg = cum.agg(F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)).alias("_u"),
                   F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
-    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n")))
+    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p").cast("double") * F.col("_n")))
     return agg.select(auc.cast("double").alias("auc"))
 
 
@@ -73,7 +73,7 @@ def binned_auc(scores: DataFrame, bins_per_class: int = 2000, accuracy: int = 20
     cum = running_totals(exact_points.withColumnRenamed("bin", "score"), "score", ["neg"], 1)
     agg = cum.agg(F.sum(F.col("pos") * (F.col("neg_before") + F.col("neg") / 2.0)).alias("_u"),
                   F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
-    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p") * F.col("_n")))
+    auc = F.when((F.col("_p") > 0) & (F.col("_n") > 0), F.col("_u") / (F.col("_p").cast("double") * F.col("_n")))
     return agg.select(auc.cast("double").alias("auc"))
 
 

@@ -77,54 +77,52 @@ def payload_quarantine(payloads: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def latest_payloads(payloads: DataFrame, usable_only: bool = False) -> DataFrame:
-    """The payload with the latest ``fetched_at`` per ``(country, indicator)``
-    (rows equal in those three columns are copies).  By default the latest
-    download counts even when it is unusable, so a failed refetch shows up as
-    a missing indicator; with ``usable_only`` the latest download that gives
-    at least one entry counts instead."""
-    if usable_only:
-        payloads = payloads.where(F.size(F.filter(_rows_array(_parsed()), _entry_ok)) > 0)
-    return (payloads.groupBy("country", "indicator")
+def latest_payloads(payloads: DataFrame) -> DataFrame:
+    """Per ``(country, indicator)`` the latest payload that gives at least one
+    entry, so a failed refetch never replaces good data (rows equal in those
+    columns and ``fetched_at`` are copies)."""
+    usable = payloads.where(F.size(F.filter(_rows_array(_parsed()), _entry_ok)) > 0)
+    return (usable.groupBy("country", "indicator")
             .agg(F.max_by("payload", "fetched_at").alias("payload"), F.max("fetched_at").alias("fetched_at")))
 
 
-def macro_pivot(payloads: DataFrame, countries: list[str] | None = None, usable_only: bool = False) -> DataFrame:
+def macro_pivot(payloads: DataFrame, countries: list[str] | None = None) -> DataFrame:
     """One row per ``(country, year)`` with the mean GDP growth and inflation
     entries of each indicator's latest payload; a missing indicator is NULL."""
     p = payloads.where(F.col("indicator").isin(list(INDICATORS)))
     if countries is not None:
         p = p.where(F.col("country").isin(countries))
-    entries = payload_entries(latest_payloads(p, usable_only))
+    entries = payload_entries(latest_payloads(p))
     aggs = [F.avg(F.when(F.col("indicator") == code, F.col("value"))).alias(name)
             for code, name in INDICATORS.items()]
     return entries.groupBy("country", "year").agg(*aggs)
 
 
-def unusable_indicators(payloads: DataFrame, country: str = "IN", usable_only: bool = False) -> list[tuple]:
-    """Model indicators of ``country`` that give no entry, as ``(indicator,
-    reason)``; ``reason`` is ``no_download`` or the quarantine reason of the
-    latest download.  At most one row per indicator reaches the driver."""
+def unusable_indicators(payloads: DataFrame, country: str = "IN") -> list[tuple]:
+    """Model indicators of ``country`` whose latest download is skipped, as
+    ``(indicator, reason)``; ``reason`` is ``no_download`` or why it gives no
+    entry.  At most one row per indicator reaches the driver."""
     p = payloads.where((F.col("country") == country) & F.col("indicator").isin(list(INDICATORS)))
-    latest = latest_payloads(p, usable_only).select("country", "indicator", "fetched_at", "payload")
+    latest = p.groupBy("country", "indicator").agg(
+        F.max_by("payload", "fetched_at").alias("payload"), F.max("fetched_at").alias("fetched_at"))
     bad = {r["indicator"]: r["reason"] for r in payload_quarantine(latest).collect()}
     seen = {r["indicator"] for r in latest.select("indicator").collect()}
-    return sorted([(i, bad[i]) for i in bad] + [(i, "no_download") for i in INDICATORS if i not in seen])
+    return sorted([*bad.items(), *((i, "no_download") for i in INDICATORS if i not in seen)])
 
 
-def warn_unusable(payloads: DataFrame, country: str = "IN", usable_only: bool = False) -> list[tuple]:
-    """Log a warning for each model indicator of ``country`` that is skipped."""
-    skipped = unusable_indicators(payloads, country, usable_only)
+def warn_unusable(payloads: DataFrame, country: str = "IN") -> list[tuple]:
+    """Log a warning for each model indicator of ``country`` whose latest download is skipped."""
+    skipped = unusable_indicators(payloads, country)
     for indicator, reason in skipped:
-        log.warning("macro indicator %s for %s skipped (%s); its column is NULL", indicator, country, reason)
+        log.warning("latest download of macro indicator %s for %s skipped (%s)", indicator, country, reason)
     return skipped
 
 
-def ingest_macro(payloads: DataFrame, country: str = "IN", usable_only: bool = False) -> DataFrame:
+def ingest_macro(payloads: DataFrame, country: str = "IN") -> DataFrame:
     """The macro table of one country: ``(date, gdp_growth, inflation)``, one
-    row per year with a value, dated 1 January.  An indicator whose latest
-    payload is unusable is simply NULL; no indicator at all gives no rows."""
-    pivot = macro_pivot(payloads, [country], usable_only)
+    row per year with a value, dated 1 January.  An indicator without
+    a usable payload is simply NULL; no indicator at all gives no rows."""
+    pivot = macro_pivot(payloads, [country])
     return pivot.select(F.make_date("year", F.lit(1), F.lit(1)).alias("date"), "gdp_growth", "inflation")
 
 

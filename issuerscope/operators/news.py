@@ -103,7 +103,7 @@ def recent_headlines(headlines: DataFrame, k: int = 50, ticker: str | None = Non
             .select("ticker", "rank", "item_id", "published_utc", "title", "sentiment", "link"))
 
 
-def headline_reach(headlines: DataFrame, relative_sd: float = 0.02) -> DataFrame:
+def headline_reach(headlines: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Per ticker and UTC month: exact item count and an HyperLogLog++ estimate
     of distinct non-null links (``relative_sd`` standard error)."""
     items = dated_items(headlines, ("item_id", "ticker", "published_utc", "link"))

@@ -28,22 +28,19 @@ tech AS (
   SELECT * FROM step2
   WHERE ret_7d IS NOT NULL AND ret_30d IS NOT NULL AND vol_30d IS NOT NULL
     AND mom_30d IS NOT NULL AND mdd_90d IS NOT NULL),
-latest_payload AS (
-  SELECT country, indicator, payload FROM macro_payloads
-  WHERE indicator IN ('NY.GDP.MKTP.KD.ZG', 'FP.CPI.TOTL.ZG')
-  QUALIFY row_number() OVER (PARTITION BY country, indicator ORDER BY fetched_at DESC) = 1),
 shaped AS (
-  SELECT country, indicator, payload -> '$[1]' AS rows_json FROM latest_payload
-  WHERE payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'ARRAY'
+  SELECT DISTINCT country, indicator, fetched_at, payload -> '$[1]' AS rows_json FROM macro_payloads
+  WHERE indicator IN ('NY.GDP.MKTP.KD.ZG', 'FP.CPI.TOTL.ZG') AND payload IS NOT NULL AND json_valid(payload) AND json_type(payload) = 'ARRAY'
     AND json_array_length(payload) >= 2 AND json_type(payload, '$[1]') = 'ARRAY'),
-elements AS (SELECT country, indicator, unnest(from_json(rows_json, '["JSON"]')) AS e FROM shaped),
+elements AS (SELECT country, indicator, fetched_at, unnest(from_json(rows_json, '["JSON"]')) AS e FROM shaped),
 entries AS (
   SELECT country, indicator, CAST(json_extract_string(e, '$.date') AS INTEGER) AS year,
          CAST(json_extract(e, '$.value') AS DOUBLE) AS value
   FROM elements
   WHERE json_type(e) = 'OBJECT' AND json_type(e, '$.date') = 'VARCHAR'
     AND regexp_full_match(json_extract_string(e, '$.date'), '[0-9]{4}')
-    AND json_type(e, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')),
+    AND json_type(e, '$.value') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+  QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY country, indicator)),
 macro_pivot AS (
   SELECT country, year,
          avg(CASE WHEN indicator = 'NY.GDP.MKTP.KD.ZG' THEN value END) AS gdp_growth,

@@ -17,7 +17,7 @@ from ..operators import features as feat
 from ..functions.columns import query_term
 from ..functions.sentiment import score_titles
 from ..schemas import FEATURE_TABLE, MODEL, NEWS
-from ..session import run_folder
+from ..session import checkpoint_root, run_folder
 from ..sources.store import TableStore, read_csv, write_csv
 from ..sources.tables import RawTables
 from . import stages
@@ -296,108 +296,113 @@ def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- model
 
-def _split_rows(raw: RawTables, train_share: float = 0.8, impute: bool = False) -> DataFrame:
+# The model's jobs take ``country``, ``tickers``, ``start``, ``horizon``,
+# ``threshold`` and ``train_share`` as ``**choice``; see ``stages.labeled`` and
+# ``model.assign_split`` for their meaning and defaults.
+
+def _split_rows(raw: RawTables, train_share: float = 0.8, impute: bool = False, **panel) -> DataFrame:
     """Complete cases (or all labeled rows with zero-imputed features) with
-    their split, materialised once: the fit reads them several times."""
-    labeled = stages.labeled(raw)
+    their split.  The rows are stored once, before the split reads them."""
+    checkpoint_root(raw.spark)
+    labeled = stages.labeled(raw, **panel)
     rows = feat.impute_zero(labeled) if impute else feat.complete_cases(labeled)
-    return model.assign_split(rows, train_share).checkpoint()
+    return model.assign_split(rows.checkpoint(), train_share)
 
 
-def time_split(spark: SparkSession, base_dir: str, train_share: float = 0.8) -> DataFrame:
+def time_split(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Chronological train/test split of the complete cases."""
-    rows = model.assign_split(feat.complete_cases(stages.labeled(RawTables(spark, base_dir))), train_share)
-    return rows.select("date", "ticker", "split", "distress")
+    return _split_rows(RawTables(spark, base_dir), **choice).select("date", "ticker", "split", "distress")
 
 
 def panel_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of the labelled panel and of the train/test split."""
+    checkpoint_root(spark)
     labeled = stages.labeled(RawTables(spark, base_dir)).checkpoint()
     return profile.panel_summary(labeled, model.assign_split(feat.complete_cases(labeled)))
 
 
-def scaler_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+def scaler_stats(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Training mean and population std of each feature."""
-    split = _split_rows(RawTables(spark, base_dir))
+    split = _split_rows(RawTables(spark, base_dir), **choice)
     return model.scaler_stats(split.where(F.col("split") == "train"))
 
 
-def class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+def class_weights(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Balanced class weights of the training rows."""
-    split = _split_rows(RawTables(spark, base_dir))
+    split = _split_rows(RawTables(spark, base_dir), **choice)
     return model.class_weights(split.where(F.col("split") == "train"))
 
 
-def _fit(raw: RawTables, impute: bool = False) -> tuple[DataFrame, DataFrame]:
-    split = _split_rows(raw, impute=impute)
+def _fit(raw: RawTables, **choice) -> tuple[DataFrame, DataFrame]:
+    split = _split_rows(raw, **choice)
     fitted = model.fit_model(split.where(F.col("split") == "train"))
     return fitted, split
 
 
-def train_distress_model(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_distress_model(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Fit and persist the model table and the coefficient report."""
-    fitted, _ = _fit(RawTables(spark, base_dir))
+    fitted, _ = _fit(RawTables(spark, base_dir), **choice)
     store = _store(spark, "model")
     store.write(fitted.select("feature", "coef"), "coefficients")
     return store.write(fitted, "model")
 
 
-def train_distress_model_imputed(spark: SparkSession, base_dir: str) -> DataFrame:
+def train_distress_model_imputed(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Fit the model on all labeled rows with missing features set to 0."""
-    fitted, _ = _fit(RawTables(spark, base_dir), impute=True)
+    fitted, _ = _fit(RawTables(spark, base_dir), impute=True, **choice)
     return _store(spark, "model-imputed").write(fitted, "model")
 
 
-def coefficient_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
+def coefficient_ranking(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """The fitted model's raw-scale coefficients ranked by magnitude."""
-    fitted, _ = _fit(RawTables(spark, base_dir))
+    fitted, _ = _fit(RawTables(spark, base_dir), **choice)
     return model.coefficient_ranking(fitted)
 
 
-def _holdout(raw: RawTables) -> tuple[DataFrame, DataFrame]:
-    fitted, split = _fit(raw)
+def _holdout(raw: RawTables, **choice) -> tuple[DataFrame, DataFrame]:
+    fitted, split = _fit(raw, **choice)
     return scoring.holdout_scores(split, scoring.Model.from_table(fitted)), split
 
 
-def holdout_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+def holdout_scores(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Write and return the holdout scores beside the true labels."""
-    scores, _ = _holdout(RawTables(spark, base_dir))
+    scores, _ = _holdout(RawTables(spark, base_dir), **choice)
     return _store(spark, "holdout").write(scores, "test_scores")
 
 
-def holdout_auc(spark: SparkSession, base_dir: str) -> DataFrame:
+def holdout_auc(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Exact ROC AUC of the holdout scores (ties count half)."""
-    scores, _ = _holdout(RawTables(spark, base_dir))
+    scores, _ = _holdout(RawTables(spark, base_dir), **choice)
     return evaluation.exact_auc(scores.checkpoint())
 
 
-def holdout_auc_binned(spark: SparkSession, base_dir: str) -> DataFrame:
+def holdout_auc_binned(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """ROC AUC of the holdout estimated from quantile bins."""
-    scores, _ = _holdout(RawTables(spark, base_dir))
+    scores, _ = _holdout(RawTables(spark, base_dir), **choice)
     return evaluation.binned_auc(scores.checkpoint())
 
 
-def holdout_confusion(spark: SparkSession, base_dir: str) -> DataFrame:
+def holdout_confusion(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Holdout confusion counts at the 0.5 cut."""
-    scores, _ = _holdout(RawTables(spark, base_dir))
+    scores, _ = _holdout(RawTables(spark, base_dir), **choice)
     return evaluation.confusion(scores)
 
 
-def holdout_roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+def holdout_roc_curve(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Holdout true/false positive rates at every distinct score."""
-    scores, _ = _holdout(RawTables(spark, base_dir))
+    scores, _ = _holdout(RawTables(spark, base_dir), **choice)
     return evaluation.roc_curve(scores.checkpoint())
 
 
-def holdout_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+def holdout_calibration(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Predicted versus observed distress rate in ten score bands."""
-    scores, _ = _holdout(RawTables(spark, base_dir))
+    scores, _ = _holdout(RawTables(spark, base_dir), **choice)
     return evaluation.calibration(scores)
 
 
-def holdout_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+def holdout_metrics(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Holdout metrics, also written as a JSON document (undefined AUC as null)."""
-    scores, split = _holdout(RawTables(spark, base_dir))
+    scores, split = _holdout(RawTables(spark, base_dir), **choice)
     scores = scores.checkpoint()
     n_train = split.agg(F.count_if(F.col("split") == "train").alias("n_train"))
     metrics = evaluation.threshold_metrics(scores, evaluation.exact_auc(scores), n_train).checkpoint()
@@ -407,73 +412,79 @@ def holdout_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- scoring and reports
 
-def _scores(raw: RawTables) -> DataFrame:
-    fitted, _ = _fit(raw)
-    return scoring.score_rows(stages.features(raw), scoring.Model.from_table(fitted))
+def _features(raw: RawTables, tickers=None, start=prices.DEFAULT_START, country: str = stages.DEFAULT_COUNTRY,
+              **_of_the_fit) -> DataFrame:
+    return stages.features(raw, tickers, start, country)
+
+
+def _scores(raw: RawTables, **choice) -> DataFrame:
+    fitted, _ = _fit(raw, **choice)
+    return scoring.score_rows(_features(raw, **choice), scoring.Model.from_table(fitted))
 
 
-def score_issuers(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_issuers(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Write one score series per issuer (partitioned by ticker, in date order)
     and the latest explanations; return the scores."""
     from .pipeline import publish_scores
-    scores = _scores(RawTables(spark, base_dir))
+    scores = _scores(RawTables(spark, base_dir), **choice)
     return publish_scores(_store(spark, "scores"), scores)
 
 
-def latest_explanations(spark: SparkSession, base_dir: str) -> DataFrame:
+def latest_explanations(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Write and return each issuer's latest score and contributions."""
-    latest = scoring.latest_explanations(_scores(RawTables(spark, base_dir)))
+    latest = scoring.latest_explanations(_scores(RawTables(spark, base_dir), **choice))
     return _store(spark, "explanations").write(latest, "latest_explanations")
 
 
-def explanation_ranking(spark: SparkSession, base_dir: str, ticker: str | None = None) -> DataFrame:
+def explanation_ranking(spark: SparkSession, base_dir: str, ticker: str | None = None, **choice) -> DataFrame:
     """Each issuer's latest contributions as long rows ranked by magnitude."""
-    return scoring.explanation_ranking(scoring.latest_explanations(_scores(RawTables(spark, base_dir))), ticker)
+    return scoring.explanation_ranking(scoring.latest_explanations(_scores(RawTables(spark, base_dir), **choice)), ticker)
 
 
-def score_trend(spark: SparkSession, base_dir: str, ticker: str = "VRTA.NS") -> DataFrame:
+def score_trend(spark: SparkSession, base_dir: str, ticker: str = "VRTA.NS", **choice) -> DataFrame:
     """One issuer's score and price history in date order."""
-    return scoring.score_trend(_scores(RawTables(spark, base_dir)), ticker)
+    return scoring.score_trend(_scores(RawTables(spark, base_dir), **choice), ticker)
 
 
-def distress_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+def distress_alerts(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Issuer-days on which the score crosses up through 0.5."""
-    return scoring.distress_alerts(_scores(RawTables(spark, base_dir)))
+    return scoring.distress_alerts(_scores(RawTables(spark, base_dir), **choice))
 
 
-def country_risk_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+def country_risk_rollup(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Latest scores by country and sector with subtotals and a grand total."""
     raw = RawTables(spark, base_dir)
-    return scoring.country_risk_rollup(scoring.latest_explanations(_scores(raw)), raw.issuers)
+    return scoring.country_risk_rollup(scoring.latest_explanations(_scores(raw, **choice)), raw.issuers)
 
 
-def score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+def score_quantiles(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Per date: approximate 10th/50th/90th score percentiles across issuers."""
-    return scoring.score_quantiles(_scores(RawTables(spark, base_dir)))
+    return scoring.score_quantiles(_scores(RawTables(spark, base_dir), **choice))
 
 
-def rescore_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save features and the fitted model, then re-score from the saved tables
-    only (no refit)."""
+def rescore_saved_model(spark: SparkSession, base_dir: str, saved_run: str | None = None, **choice) -> DataFrame:
+    """Score the saved features with the saved model, without fitting.
+
+    ``saved_run`` is the folder of an earlier run of the flow.  Without one, a
+    run is made first, so that there is something to score again."""
     from .pipeline import publish_scores
-    raw = RawTables(spark, base_dir)
-    store = _store(spark, "rescore")
-    store.write(stages.features(raw), "features")
-    fitted, _ = _fit(raw)
-    store.write(fitted, "model")
-    saved_features = store.read("features", FEATURE_TABLE)
+    if saved_run is None:
+        raw, saved_run = RawTables(spark, base_dir), run_folder(spark, "rescore")
+        TableStore(spark, saved_run).write(_features(raw, **choice), "features")
+        TableStore(spark, saved_run).write(_fit(raw, **choice)[0], "model")
+    store = TableStore(spark, saved_run)
     saved_model = scoring.Model.from_table(store.read("model", MODEL))
-    return publish_scores(store, scoring.score_rows(saved_features, saved_model))
+    return publish_scores(_store(spark, "rescored"), scoring.score_rows(store.read("features", FEATURE_TABLE), saved_model))
 
 
-def issuer_drilldown(spark: SparkSession, base_dir: str, ticker: str = "VRTA.NS") -> DataFrame:
+def issuer_drilldown(spark: SparkSession, base_dir: str, ticker: str = "VRTA.NS", **choice) -> DataFrame:
     """One issuer's dashboard data as tagged long rows: ``section`` is
     ``trend`` (date, price, score), ``explanation`` (feature, contribution,
     rank), ``headline`` (rank, time, title, sentiment, link) or ``metric``."""
     raw = RawTables(spark, base_dir)
-    fitted, split = _fit(raw)
+    fitted, split = _fit(raw, **choice)
     m = scoring.Model.from_table(fitted)
-    scores = scoring.score_rows(stages.features(raw).where(F.col("ticker") == ticker), m)
+    scores = scoring.score_rows(_features(raw, **choice).where(F.col("ticker") == ticker), m)
     trend = scores.select(F.lit("trend").alias("section"), "date", F.lit(None).cast("string").alias("name"),
                           F.col("price").alias("value"), F.col("score").alias("value2"),
                           F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("text"))

@@ -4,8 +4,8 @@ Stages, in order: prices, macro, news (from feed downloads), features,
 labels, model (with holdout scores and metrics), scores.  Every stage writes
 its tables under one root folder as new committed versions (see
 ``sources.store``; nothing is deleted); a stage reads only the current saved
-tables of earlier stages, so it can run alone, and a resumed run skips the
-stages whose last table is already committed.
+tables of earlier stages, so it can run alone, and a run that was stopped
+goes on after its last completed stage.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from ..sources.store import TableStore
 from ..sources.tables import RawTables
 from . import stages
 
+PROGRESS = "parameters string, completed string"
 STAGES = ["prices", "macro", "news", "features", "labels", "model", "scores"]
 
 
@@ -39,7 +40,7 @@ def publish_scores(store: TableStore, scores: DataFrame, layout: str = "by_ticke
     else:
         (scores.repartitionByRange("ticker", "date").sortWithinPartitions("ticker", "date")
          .write.mode("errorifexists").parquet(path))
-    saved = store.read("scores").select(*SCORES.fieldNames())
+    saved = store.read("scores", SCORES).select(*SCORES.fieldNames())
     store.write(scoring.latest_explanations(saved), "latest_explanations")
     return saved
 
@@ -50,48 +51,47 @@ class Pipeline:
     def __init__(self, spark: SparkSession, base_dir: str, root: str, *, tickers=None,
                  start=prices.DEFAULT_START, country: str = stages.DEFAULT_COUNTRY, as_of=None,
                  lookback_days: int = 90, horizon: int = 30, threshold: float = -0.10,
-                 train_share: float = 0.8, news_source: str = "feeds", usable_only: bool = False):
-        """``news_source`` is ``feeds`` (the latest feed download per issuer, as
-        of ``as_of``) or ``archive`` (the whole de-duplicated headline archive
-        with its vendor scores); ``usable_only`` makes the macro stage take each
-        indicator's latest download that gives an entry."""
+                 train_share: float = 0.8, news_source: str = "archive"):
+        """``news_source`` says where the features take their news from: the
+        headline ``archive`` with its vendor scores, or this run's news table,
+        made from the latest feed download per issuer as of ``as_of``
+        (``feeds``)."""
         if news_source not in ("feeds", "archive"):
             raise ValueError(f"news_source must be 'feeds' or 'archive', not {news_source!r}")
-        self.news_source, self.usable_only = news_source, usable_only
+        self.news_source = news_source
         self.spark = spark
         self.raw = RawTables(spark, base_dir)
         self.store = TableStore(spark, root)
         self.tickers, self.start, self.country = tickers, start, country
         self.as_of, self.lookback_days = as_of, lookback_days
         self.horizon, self.threshold, self.train_share = horizon, threshold, train_share
+        self.parameters = repr((base_dir, tickers, str(start), country, str(as_of), lookback_days, horizon, threshold,
+                                train_share, news_source))
 
     # Each stage reads saved tables only and writes its own.
     def stage_prices(self) -> None:
         self.store.write(prices.ingest_prices(self.raw.quotes, self.tickers, self.start), "prices")
 
     def stage_macro(self) -> None:
-        macro.warn_unusable(self.raw.macro_payloads, self.country, self.usable_only)
-        self.store.write(macro.ingest_macro(self.raw.macro_payloads, self.country, self.usable_only), "macro")
+        macro.warn_unusable(self.raw.macro_payloads, self.country)
+        self.store.write(macro.ingest_macro(self.raw.macro_payloads, self.country), "macro")
 
     def stage_news(self) -> None:
-        if self.news_source == "archive":
-            items = news.dated_items(self.raw.headlines, ("item_id", "ticker", "query", "title", "sentiment", "link",
-                                                          "published_utc"))
-            if self.tickers is not None:
-                items = items.where(F.col("ticker").isin(list(self.tickers)))
-            table = items.withColumn("date", F.to_date("published_utc"))
-            self.store.write(table.select(*[F.col(f.name).cast(f.dataType) for f in NEWS.fields]), "news")
-            return
         as_of = self.as_of or self.raw.feed_payloads.agg(F.max(F.to_date("fetched_at"))).first()[0]
         table, quarantine = feeds.news_from_feeds(self.raw.feed_payloads, self.raw.lexicon, as_of,
                                                   self.lookback_days, self.tickers)
         self.store.write(quarantine, "feed_quarantine")
         self.store.write(table.select(*[F.col(f.name).cast(f.dataType) for f in NEWS.fields]), "news")
 
+    def daily_news(self) -> DataFrame:
+        if self.news_source == "archive":
+            return news.news_daily(self.raw.headlines)
+        return news.daily_sentiment(self.store.read("news", NEWS))
+
     def stage_features(self) -> None:
         tech = panel.technical_factors(panel.align_calendar(self.store.read("prices", PRICES)))
         daily_macro = macro.daily_steps(self.store.read("macro", MACRO))
-        daily_news = news.daily_sentiment(self.store.read("news", NEWS))
+        daily_news = self.daily_news()
         rows = stages.features_from(tech, daily_macro, daily_news)
         self.store.write(rows.select(*FEATURE_TABLE.fieldNames()), "features")
 
@@ -114,19 +114,35 @@ class Pipeline:
         publish_scores(self.store, scoring.score_rows(self.store.read("features", FEATURE_TABLE), m))
 
     _OUTPUT = {"prices": "prices", "macro": "macro", "news": "news", "features": "features",
-               "labels": "labeled", "model": "metrics", "scores": "latest_explanations"}
-
-    def done(self, stage: str) -> bool:
-        return self.store.exists(self._OUTPUT[stage])
-
-    def run(self, stage: str = "all", resume: bool = True) -> DataFrame:
-        """Run one stage or all of them; with ``resume``, completed stages are
-        skipped.  Returns the latest explanations once the scores exist."""
-        todo = STAGES if stage == "all" else [stage]
-        for name in todo:
-            if name not in STAGES:
-                raise ValueError(f"unknown stage {name!r}; stages are {STAGES}")
-            if resume and stage == "all" and self.done(name):
-                continue
+               "labels": "labeled", "model": "model", "scores": "latest_explanations"}
+
+    def completed(self) -> list[str]:
+        """Stages that the last run with these parameters completed before it
+        was stopped; none if it came to its end."""
+        if not self.store.exists("progress"):
+            return []
+        last = self.store.read("progress", PROGRESS).first()
+        stages_done = last["completed"].split()
+        return stages_done if last["parameters"] == self.parameters and stages_done != STAGES else []
+
+    def note(self, stages_done: list[str]) -> None:
+        row = [(self.parameters, " ".join(stages_done))]
+        self.store.write(self.spark.createDataFrame(row, PROGRESS), "progress")
+
+    def run(self, stage: str = "all") -> DataFrame:
+        """Run all stages and return the latest explanations, or run one stage
+        from the saved tables and return its own table.
+
+        A full run computes every stage anew, unless the last one had the same
+        parameters and was stopped: then it goes on from there."""
+        if stage != "all":
+            if stage not in STAGES:
+                raise ValueError(f"unknown stage {stage!r}; stages are {STAGES}")
+            getattr(self, f"stage_{stage}")()
+            return self.store.read(self._OUTPUT[stage])
+        stages_done = self.completed()
+        for name in STAGES[len(stages_done):]:
             getattr(self, f"stage_{name}")()
+            stages_done = [*stages_done, name]
+            self.note(stages_done)
         return self.store.read("latest_explanations")

@@ -43,9 +43,7 @@ def test_pivot_means_duplicates_and_uses_latest_fetch(spark):
         ("IN", "SL.UEM.TOTL.ZS", TS, '[{},[{"date":"2020","value":5}]]'),
     ])
     out = macro.macro_pivot(p).collect()
-    assert [(r.country, r.year, r.gdp_growth, r.inflation) for r in out] == [("IN", 2020, 2.0, None)]
-    usable = macro.macro_pivot(p, usable_only=True).collect()
-    assert [(r.gdp_growth, r.inflation) for r in usable] == [(2.0, 9.0)]
+    assert [(r.country, r.year, r.gdp_growth, r.inflation) for r in out] == [("IN", 2020, 2.0, 9.0)]
 
 
 def test_daily_steps_whole_row_and_stop(spark):

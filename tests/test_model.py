@@ -77,7 +77,7 @@ def newton_fit(z, y, w, iters=100):
 
 def test_fit_matches_newton_solution_of_the_same_objective(spark):
     raw = RawTables(spark, SF)
-    rows = feat.complete_cases(stages.labeled(raw, usable_only=True))
+    rows = feat.complete_cases(stages.labeled(raw))
     split = model.assign_split(rows).checkpoint()
     train = split.where(F.col("split") == "train")
     fitted = model.fit_model(train).orderBy("position").toPandas()

@@ -1,56 +1,46 @@
-"""The whole flow: stage tables, the training error on these tables, single
-stages from saved tables, and resuming after a stop."""
+"""The whole flow: a full run, single stages from saved tables, going on after
+a stop, and runs with other parameters."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from issuerscope.operators.model import TrainingSetError
-from issuerscope.plans import stages
-from issuerscope.plans.pipeline import Pipeline
-from issuerscope.schemas import LABELED
+from issuerscope.plans import jobs
+from issuerscope.plans.pipeline import STAGES, Pipeline
 from issuerscope.session import run_folder
-from issuerscope.sources.tables import RawTables
 
 from .conftest import SF
 
 
-def test_flow_stops_clearly_without_complete_cases_then_resumes(spark):
-    root = run_folder(spark, "flow-test")
-    flow = Pipeline(spark, SF, root, as_of="2025-12-31")
-    with pytest.raises(TrainingSetError):
-        flow.run()
-    for stage in ["prices", "macro", "news", "features", "labels"]:
-        assert flow.done(stage), stage
-    assert not flow.done("model")
-    news = flow.store.read("news")
-    assert news.count() > 0 and news.where(F.col("query").contains(".")).count() == 0
-
-    # Replace the saved labels by a panel that has complete cases (news from the
-    # archive, latest usable macro) and resume: only the model and scores run.
-    labeled = stages.labeled(RawTables(spark, SF), usable_only=True).select(*LABELED.fieldNames())
-    flow.store.write(labeled, "labeled")
-    features_before = flow.store.read("features").count()
-    latest = flow.run()
-    assert flow.done("model") and flow.done("scores")
-    assert flow.store.read("features").count() == features_before
-    tickers = flow.store.read("features").select("ticker").distinct().count()
-    assert latest.count() == tickers
-    metrics = flow.store.read_json("metrics", "auc double, f1 double, precision double, recall double, "
-                                              "accuracy double, n_train long, n_test long").first()
+def rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
+def test_flow_runs_alone_by_stage_and_again(spark):
+    flow = Pipeline(spark, SF, run_folder(spark, "flow"), as_of="2025-12-31")
+    assert flow.run("prices").count() > 0
+    latest = rows(flow.run())
+    assert len(latest) == flow.store.read("features").select("ticker").distinct().count()
+    metrics = flow.store.read_json("metrics", "auc double, n_train long, n_test long").first()
     assert metrics.n_train > 0 and metrics.n_test > 0 and 0 <= metrics.auc <= 1
+    assert rows(flow.run("scores")) == latest
+    assert flow.completed() == []  # a finished run is not gone on with
+    one = flow.store.read("features").first().ticker
+    other = Pipeline(spark, SF, flow.store.root, as_of="2025-12-31", tickers=[one])
+    assert {r.ticker for r in other.run("prices").select("ticker").distinct().collect()} == {one}
+
+
+def test_stopped_flow_goes_on_with_the_same_parameters_only(spark):
+    root = run_folder(spark, "flow-stopped")
+    flow = Pipeline(spark, SF, root, as_of="2025-12-31", news_source="feeds")
+    with pytest.raises(TrainingSetError):  # the feeds begin after the last macro year
+        flow.run()
+    assert flow.completed() == STAGES[:5]
+    assert Pipeline(spark, SF, root, as_of="2025-12-30", news_source="feeds").completed() == []
+
 
-    # A single stage re-run from saved tables gives the same table.
-    before = sorted(map(tuple, flow.store.read("latest_explanations").collect()))
-    flow.run("scores")
-    assert sorted(map(tuple, flow.store.read("latest_explanations").collect())) == before
-
-
-def test_flow_with_archive_news_and_usable_macro_runs_end_to_end(spark):
-    flow = Pipeline(spark, SF, run_folder(spark, "flow-archive"), news_source="archive", usable_only=True)
-    latest = flow.run()
-    assert latest.count() == flow.store.read("features").select("ticker").distinct().count()
-    model = flow.store.read("model").orderBy("position").collect()
-    assert [r.feature for r in model][:2] == ["ret_7d", "ret_30d"]
-    assert abs(model[1].coef_std - model[3].coef_std) < 1e-6  # ret_30d and mom_30d are equal columns
-    test_scores = flow.store.read("test_scores")
-    assert test_scores.count() > 0 and test_scores.where("score < 0 or score > 1").count() == 0
+def test_saved_run_is_scored_again_without_fitting(spark, monkeypatch):
+    flow = Pipeline(spark, SF, run_folder(spark, "flow-saved"), as_of="2025-12-31", country="FR")
+    flow.run()
+    monkeypatch.setattr(jobs, "_fit", None)
+    again = jobs.rescore_saved_model(spark, SF, flow.store.root)
+    assert rows(again.select("ticker", "date", "score")) == rows(flow.store.read("scores").select("ticker", "date", "score"))
