@@ -88,10 +88,13 @@ def identify(evidence: DataFrame, languages: list[str], table: np.ndarray) -> Da
             scores, best = [], []
             for text in batch.column("text").to_pylist():
                 found = trigrams(text)
-                score = table[found].mean(axis=0, dtype=np.float64) * min(len(found), EVIDENCE)
-                lettered = any(map(str.isalpha, text))
-                scores.append(score - score.max() if lettered else None)
-                best.append(int(score.argmax()) if lettered else None)
+                if any(map(str.isalpha, text)):
+                    score = table[found].mean(axis=0, dtype=np.float64) * min(len(found), EVIDENCE)
+                    scores.append(score - score.max())
+                    best.append(int(score.argmax()))
+                else:
+                    scores.append(None)
+                    best.append(None)
             kept = batch.select(["doc_id", "declared", "host", "domain", "suffix"])
             yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(scores, pa.list_(pa.float64())), pa.array(best, pa.int32())],
                                              [*kept.schema.names, "scores", "best"])
@@ -127,11 +130,12 @@ def identify(evidence: DataFrame, languages: list[str], table: np.ndarray) -> Da
     fused = (judged.join(hosts, ["host", "domain", "suffix"], "left").join(F.broadcast(codes), "declared", "left")
              .withColumn("fused", add(add("scores", F.col("by_host")), F.col("by_declared"))))
     top = F.array_max("fused")
-    named = F.array(*map(F.lit, languages))
+    named, lettered = F.array(*map(F.lit, languages)), F.col("best").isNotNull()
     return fused.select(
-        "doc_id", F.coalesce(F.element_at(named, F.array_position("fused", top).cast("int")), F.lit(UNKNOWN)).alias("language"),
-        F.coalesce(1 / F.aggregate("fused", F.lit(0.0), lambda a, x: a + F.exp(x - top)), F.lit(0.0)).alias("confidence"),
-        F.coalesce(F.element_at(named, F.col("best") + 1), F.lit(UNKNOWN)).alias("text_language"))
+        "doc_id",
+        F.when(lettered, F.element_at(named, F.array_position("fused", top).cast("int"))).otherwise(UNKNOWN).alias("language"),
+        F.when(lettered, 1 / F.aggregate("fused", F.lit(0.0), lambda a, x: a + F.exp(x - top))).otherwise(0.0).alias("confidence"),
+        F.when(lettered, F.element_at(named, F.col("best") + 1)).otherwise(UNKNOWN).alias("text_language"))
 
 
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
