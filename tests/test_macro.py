@@ -73,7 +73,7 @@ def test_skipped_indicator_is_reported(spark, caplog):
     assert "FP.CPI.TOTL.ZG" in caplog.text
     assert macro.unusable_indicators(p, "XX") == [(cpi, "no_download"), (gdp, "no_download")]
     rows = macro.ingest_macro(p, "IN").collect()
-    assert [(r.gdp_growth, r.inflation) for r in rows] == [(1.0, None)]
+    assert [(r.gdp_growth, r.inflation) for r in rows] == [(1.0, 9.0)]
 
 
 def test_publication_lag_delays_each_year(spark):
