@@ -16,11 +16,14 @@ def posterior_labels(votes: np.ndarray, counts: np.ndarray, known: np.ndarray |
     ``votes`` holds a row of 0 and 1 per pattern; a voter with 0 abstains.
     Expectation-maximisation estimates how often each voter fires in either
     class.  Voters that agree beyond what the class explains are correlated;
-    each one's evidence is divided by its number of such companions.  ``share``
-    is the positive class's expected share at the start.  ``known`` has, for
-    each pattern, the items known to be negative and positive.
+    each one's evidence is divided by its number of such companions.  ``known``
+    has, for each pattern, the items known to be negative and positive.  They
+    give the positive class's share; ``share`` is taken if there are none, as
+    abstaining voters cannot tell it.
     """
     known = np.zeros((len(votes), 2)) if known is None else known
+    if (known.sum(axis=0) > 0).all():
+        share = known[:, 1].sum() / known.sum()
     label = np.where(votes.any(axis=1), 0.9, 0.01)
     weight = np.ones(votes.shape[1])
     for _ in range(rounds):
@@ -35,7 +38,6 @@ def posterior_labels(votes: np.ndarray, counts: np.ndarray, known: np.ndarray |
         np.fill_diagonal(correlation, 0)
         weight = 1 / (1 + np.clip(correlation, 0, 1).sum(axis=1))
         label = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        share = float(np.clip((label @ free + known[:, 1].sum()) / counts.sum(), 1e-4, 0.5))
         if np.abs(label - before).max() < 1e-6:
             break
     return label
