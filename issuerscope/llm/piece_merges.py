@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
 A text's symbols are merged pair by pair from an agenda ordered by score, then
-position.  Merges never cross a line break, nor the start of a word, as no
-piece spans them; so each distinct word is encoded once per worker.  For every
+position.  Merges never cross a line break, the start of a word or the border
+between letters and other characters, as no piece spans them; so each distinct
+run of letters or signs is encoded once per worker.  For every
 Arrow batch, the words met for the first time are also encoded and decoded by
 the sentencepiece library, and any difference stops the job.
 """
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from issuerscope.llm.common import keyed_text, read_table, tokenizer_file
 
 SPACE = "▁"  # how pieces write a space
-CHUNKS = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+LETTER = r"[^\W\d_²]"  # vocabularies join the raised two with signs
+CHUNKS = re.compile(rf"{SPACE}*{LETTER}+|{SPACE}*(?:(?!{LETTER})[^{SPACE}\n])+|{SPACE}+|\n")
 #: Characters split into words at a time, and words kept per worker; both bound memory.
 SLICE_CHARS = 1 << 20
 MOST_WORDS = 900_000
@@ -37,8 +39,8 @@ class PieceCodec:
         size = lib.get_piece_size()
         self.pieces = [lib.id_to_piece(i) for i in range(size)]
         plain = [i for i in range(size) if not (lib.is_control(i) or lib.is_unknown(i) or lib.is_byte(i) or lib.is_unused(i))]
-        if any("\n" in self.pieces[i] or SPACE in self.pieces[i].lstrip(SPACE) for i in plain):
-            raise ValueError("a piece of this vocabulary spans a word start or a line break")
+        if any(len(CHUNKS.findall(self.pieces[i])) > 1 for i in plain):
+            raise ValueError("a piece of this vocabulary spans a word start, a line break or the end of a run of letters")
         self.ids = {self.pieces[i]: i for i in plain}
         rank = {s: r for r, s in enumerate(sorted({lib.get_score(i) for i in plain}, reverse=True))}
         self.rank = {self.pieces[i]: rank[lib.get_score(i)] for i in plain}
