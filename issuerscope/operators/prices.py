@@ -92,9 +92,13 @@ def validate_quotes(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Identical rows are counted with one aggregation (combined map-side), and the
     quarantine re-expands the counts with ``replicate``, which spreads a hot
-    copy group over many tasks.
+    copy group over many tasks.  Prices are compared as text, because grouping
+    on doubles would turn -0.0 into 0.0.
     """
-    groups = quotes.groupBy(*QUOTE_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    doubles = ["adj_close", "close"]
+    keys = [F.col(c).cast("string").alias(f"_{c}") if c in doubles else c for c in QUOTE_COLUMNS]
+    groups = quotes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *[F.first(c).alias(c) for c in doubles])
+    groups = groups.select(*QUOTE_COLUMNS, "_n")
     adj = F.col("adj_close")
     reason = (F.when(adj.isNull() | F.isnan(adj), F.lit("missing_price"))
                .when(adj <= 0, F.lit("non_positive_price")))

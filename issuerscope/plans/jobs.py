@@ -58,9 +58,10 @@ def late_quote_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def upsert_quotes(spark: SparkSession, base_dir: str, cutoff: str = "2023-01-01 00:00:00") -> DataFrame:
     """Build the prices table from quotes landed before ``cutoff``, then merge
     the batch landed from ``cutoff`` on into it in place."""
+    from ..streaming.tables import buckets_for
     from ..streaming.upsert import PriceTable
     quotes = RawTables(spark, base_dir).quotes
-    table = PriceTable(spark, run_folder(spark, "price-upsert"))
+    table = PriceTable(spark, run_folder(spark, "price-upsert"), buckets_for(quotes.count()))
     ts = F.lit(cutoff).cast("timestamp")
     table.upsert(quotes.where(F.col("loaded_at") < ts))
     table.upsert(quotes.where(F.col("loaded_at") >= ts))

@@ -37,11 +37,11 @@ def _source(spark: SparkSession, folder: str, schema, files_per_batch: int | Non
 
 
 def quote_upsert_stream(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
-                        files_per_batch: int | None = 1, trigger: dict | None = None) -> StreamingQuery:
+                        files_per_batch: int | None = 1, trigger: dict | None = None, buckets: int = 1) -> StreamingQuery:
     """Upsert each micro-batch of landed quotes into the prices table.
     Late rows still update their session; an older version never overwrites
     a newer one.  Runs until the landed files are processed."""
-    table = PriceTable(spark, table_path)
+    table = PriceTable(spark, table_path, buckets)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch)
@@ -53,7 +53,7 @@ def quote_upsert_stream(spark: SparkSession, landing: str, table_path: str, chec
 
 def news_daily_stream(spark: SparkSession, landing: str, table_path: str, checkpoint: str,
                       files_per_batch: int | None = 1, state_partitions: int | None = None,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None, buckets: int = 1) -> StreamingQuery:
     """Maintain the per-issuer daily sentiment aggregates from landed headlines.
 
     Item ids seen in earlier batches are kept in the state store, so a
@@ -67,7 +67,7 @@ def news_daily_stream(spark: SparkSession, landing: str, table_path: str, checkp
     """
     for key, value in STATE_STORE.items():
         spark.conf.set(key, value)
-    table = BucketedTable(spark, table_path, NEWS_DAILY, ["ticker", "date"])
+    table = BucketedTable(spark, table_path, NEWS_DAILY, ["ticker", "date"], buckets)
     stream = _source(spark, landing, HEADLINES, files_per_batch)
     items = stream.where(F.col("published_utc").isNotNull()).dropDuplicates(["item_id"])
     s = nan_to_null("sentiment")

@@ -54,6 +54,11 @@ def test_quarantine_reasons_and_copies(spark):
     assert sorted(r.ticker for r in valid.collect()) == ["C", "D"]
 
 
+def test_quarantine_keeps_negative_zero(spark):
+    quarantine, _ = prices.validate_quotes(quotes(spark, [q("A", -0.0), q("A", 0.0)]))
+    assert sorted(str(r.adj_close) for r in quarantine.collect()) == ["-0.0", "0.0"]
+
+
 def test_replicate_spreads_large_counts_exactly(spark):
     from issuerscope.operators.common import replicate
     df = spark.createDataFrame([("x", 250_001), ("y", 3), ("z", 0)], "k string, n long")
@@ -77,7 +82,7 @@ def test_upsert_equals_full_load_for_any_cutoff_and_is_idempotent(spark):
     all_quotes = RawTables(spark, SF).quotes
     expected = sorted(map(tuple, prices.ingest_prices(all_quotes).collect()))
     for cutoff in ["2020-06-01", "2025-11-01"]:
-        table = PriceTable(spark, run_folder(spark, "upsert-test"), buckets=8)
+        table = PriceTable(spark, run_folder(spark, "upsert-test"), buckets=2)
         ts = F.lit(cutoff).cast("timestamp")
         table.upsert(all_quotes.where(F.col("loaded_at") < ts))
         batch = all_quotes.where(F.col("loaded_at") >= ts)
@@ -91,3 +96,18 @@ def test_older_version_never_overwrites_newer(spark):
     table.upsert(quotes(spark, [q("A", 2.0, 5)]))
     table.upsert(quotes(spark, [q("A", 1.0, 1)]))
     assert [r.price for r in table.prices().collect()] == [2.0]
+
+
+def test_upsert_rewrites_only_the_months_of_the_batch(spark):
+    table = PriceTable(spark, run_folder(spark, "upsert-months"), buckets=2)
+    table.upsert(quotes(spark, [q(t, 1.0, day=dt.date(2024, month, 2)) for t in "ABCDEF" for month in (1, 2, 3)]))
+    before = table.table.current_folders()
+    batch = quotes(spark, [q("A", 2.0, 5, day=dt.date(2024, 2, 2)), q("G", 3.0, day=dt.date(2024, 2, 2))])
+    table.upsert(batch)
+    after = table.table.current_folders()
+    moved = {part for part in after if after[part] != before.get(part)}
+    assert moved and all(part.startswith("2024-02-") for part in moved)
+    rows = sorted(map(tuple, table.prices().collect()))
+    assert len(rows) == 19 and (dt.date(2024, 2, 2), "A", 2.0) in rows
+    table.upsert(batch)
+    assert sorted(map(tuple, table.prices().collect())) == rows
