@@ -28,7 +28,10 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are in no language, or in none clearly."""
+    """Drop documents that are in no language, or in none clearly.
+
+    Where no document has a label to learn from, all with letters stay.
+    """
     return without(docs, document_languages(docs).where(F.col("confidence") < LEAST_CONFIDENCE))
 
 

@@ -49,7 +49,7 @@ def learn_trigrams(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(used), "bucket": used, "n": row[used]})
 
     parts = labelled.select(text_or_empty("text").alias("text"), F.col("lang").cast("string").alias("lang"))
-    counted = parts.where("lang IS NOT NULL").mapInArrow(run, "lang string, bucket long, n long")
+    counted = parts.where(~F.col("lang").isin("", UNKNOWN)).mapInArrow(run, "lang string, bucket long, n long")
     rows = counted.groupBy("lang", "bucket").agg(F.sum("n")).collect()
     languages = sorted({r[0] for r in rows})
     table = np.full((BUCKETS, len(languages)), 0.5)
@@ -77,10 +77,12 @@ def identify(evidence: DataFrame, languages: list[str], table: np.ndarray) -> Da
     ``text_language`` is what the text alone suggests.  Null and empty evidence
     says nothing for or against a language.  Texts without a letter are of
     language ``und`` with confidence 0.  Repeated rows are judged each on its own.
-    An empty table gives no rows.
+    Without any ``languages`` to compare, texts with letters are ``und`` with a
+    null confidence.  An empty table gives no rows.
     """
     if not languages:
-        return evidence.select("doc_id", F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"),
+        return evidence.select("doc_id", F.lit(UNKNOWN).alias("language"),
+                               F.when(~text_or_empty("text").rlike(r"\p{L}"), 0.0).alias("confidence"),
                                F.lit(UNKNOWN).alias("text_language"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
