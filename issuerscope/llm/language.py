@@ -5,12 +5,18 @@ page the posterior combines four parts: how likely its text is in a language,
 how often pages in that language declare what this one does, how often they lie
 under its address suffix, and the share of languages on its host.  Shares of
 rarely seen hosts lean on their domain's, and those on the share overall.
+
+One more class stands for every other language and for random letters.  Its text
+is one that the learned languages together explain worse than an even spread of
+trigrams does.  A text that mixes learned languages is none of these.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
+from html import unescape
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +31,14 @@ EVIDENCE = 60
 #: Pages' worth of weight that a host's share gets from its domain, and a domain's from all.
 LEAN = 5.0
 UNKNOWN = "und"
+#: What says nothing about the language: signs, and words with digits, such as keys.
+NO_WORDS = re.compile(r"(?:\b[^\W\d_]*+\d\w*+|[\W\d_])+")
 
 
 def trigrams(text: str) -> np.ndarray:
-    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32)
+    """Buckets of the trigrams of a text's words; none if it has no words."""
+    words = NO_WORDS.sub(" ", text.lower()).strip()
+    codes = np.frombuffer(f" {words} ".encode("utf-32-le"), np.uint32)
     mixed = codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1] * np.uint32(0x85EBCA77) + codes[2:] * np.uint32(0xC2B2AE3D)
     return mixed >> np.uint32(32 - 14)
 
@@ -36,6 +46,10 @@ def trigrams(text: str) -> np.ndarray:
 def learn_trigrams(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages of ``labelled(text, lang)`` and the log-probability of each trigram bucket in each.
 
+    The last column tells how much better a background explains the bucket than
+    the languages together: half of it is their mean, half an even spread.
+    Buckets not seen in a language share the weight of as many counts as it has
+    buckets seen.
     Counts are summed by task, then by key; what reaches the driver is at most
     ``BUCKETS`` numbers per language.
     """
@@ -52,10 +66,16 @@ def learn_trigrams(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     counted = parts.where(~F.col("lang").isin("", UNKNOWN)).mapInArrow(run, "lang string, bucket long, n long")
     rows = counted.groupBy("lang", "bucket").agg(F.sum("n")).collect()
     languages = sorted({r[0] for r in rows})
-    table = np.full((BUCKETS, len(languages)), 0.5)
+    if not languages:
+        return [], np.zeros((BUCKETS, 0), np.float32)
+    table = np.zeros((BUCKETS, len(languages)))
     for lang, bucket, n in rows:
         table[bucket, languages.index(lang)] += n
-    return languages, np.log(table / table.sum(axis=0)).astype(np.float32)
+    seen = (table > 0).sum(axis=0)
+    table = (table + seen / BUCKETS) / (table.sum(axis=0) + seen)
+    together = table.mean(axis=1)
+    background = (together + 1 / BUCKETS) / 2
+    return languages, np.log(np.column_stack([table, background / together])).astype(np.float32)
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
@@ -75,8 +95,8 @@ def identify(evidence: DataFrame, languages: list[str], table: np.ndarray) -> Da
 
     ``confidence`` is the posterior probability of ``language``;
     ``text_language`` is what the text alone suggests.  Null and empty evidence
-    says nothing for or against a language.  Texts without a letter are of
-    language ``und`` with confidence 0.  Repeated rows are judged each on its own.
+    says nothing for or against a language.  Texts without a letter and those in
+    none of the ``languages`` are ``und`` with confidence 0.  Repeated rows are judged each on its own.
     Without any ``languages`` to compare, texts with letters are ``und`` with a
     null confidence.  An empty table gives no rows.
     """
@@ -89,9 +109,10 @@ def identify(evidence: DataFrame, languages: list[str], table: np.ndarray) -> Da
         for batch in batches:
             scores, best = [], []
             for text in batch.column("text").to_pylist():
-                found = trigrams(text)
                 if any(map(str.isalpha, text)):
-                    score = table[found].mean(axis=0, dtype=np.float64) * min(len(found), EVIDENCE)
+                    found = trigrams(unescape(text))
+                    score = table[found].sum(axis=0, dtype=np.float64) * min(1, EVIDENCE / max(len(found), 1))
+                    score[-1] += score[:-1].max()
                     scores.append(score - score.max())
                     best.append(int(score.argmax()))
                 else:
@@ -105,7 +126,8 @@ def identify(evidence: DataFrame, languages: list[str], table: np.ndarray) -> Da
     schema = "doc_id long, declared string, host string, domain string, suffix string, scores array<double>, best int"
     judged = saved(evidence.select("doc_id", text_or_empty("text").alias("text"), *keys).mapInArrow(run, schema), "languages")
 
-    size = len(languages)
+    classes = [*languages, UNKNOWN]
+    size = len(classes)
     per_language = F.array(*[F.count_if(F.col("best") == i).cast("double") for i in range(size)])
     overall = [n + 1.0 for n in judged.agg(per_language).first()[0]]
     share = F.array(*[F.lit(n / sum(overall)) for n in overall])
@@ -132,11 +154,12 @@ def identify(evidence: DataFrame, languages: list[str], table: np.ndarray) -> Da
     fused = (judged.join(hosts, ["host", "domain", "suffix"], "left").join(F.broadcast(codes), "declared", "left")
              .withColumn("fused", add(add("scores", F.col("by_host")), F.col("by_declared"))))
     top = F.array_max("fused")
-    named, lettered = F.array(*map(F.lit, languages)), F.col("best").isNotNull()
+    named, lettered = F.array(*map(F.lit, classes)), F.col("best").isNotNull()
+    position = F.array_position("fused", top).cast("int")
     return fused.select(
         "doc_id",
-        F.when(lettered, F.element_at(named, F.array_position("fused", top).cast("int"))).otherwise(UNKNOWN).alias("language"),
-        F.when(lettered, 1 / F.aggregate("fused", F.lit(0.0), lambda a, x: a + F.exp(x - top))).otherwise(0.0).alias("confidence"),
+        F.when(lettered, F.element_at(named, position)).otherwise(UNKNOWN).alias("language"),
+        F.when(lettered & (position < size), 1 / F.aggregate("fused", F.lit(0.0), lambda a, x: a + F.exp(x - top))).otherwise(0.0).alias("confidence"),
         F.when(lettered, F.element_at(named, F.col("best") + 1)).otherwise(UNKNOWN).alias("text_language"))
 
 

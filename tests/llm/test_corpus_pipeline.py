@@ -1,6 +1,9 @@
 """The stages that prepare a corpus, on small made-up documents."""
 
+import random
+
 import corpus_pipeline
+from issuerscope.llm.language import document_languages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -13,3 +16,18 @@ def documents(spark, rows):
 def test_documents_without_labels_stay(spark):
     docs = documents(spark, [(1, "the house and water", None), (2, "это дом", None), (3, "12 34", None), (4, None, None)])
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
+def test_texts_in_other_languages_go(spark):
+    pick = random.Random(6)
+    say = {"en": "the house and water of this with that", "fr": "la maison et eau de avec pas une"}
+    rows = [(i, " ".join(pick.choices(say[lang].split(), k=30)), lang) for i, lang in enumerate(["en", "fr"] * 40)]
+    known = {i for i, *_ in rows} | {200, 201}
+    rows += [(200, " ".join(pick.choices(say["en"].split(), k=30)), None), (201, f"{say['en']} {say['fr']}", None),
+             (300, "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.", None),
+             (301, "Все люди рождаются свободными и равными в своем достоинстве и правах.", None),
+             (302, "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心。", None),
+             (303, "".join(pick.choices("abcdefghijklmnopqrstuvwxyz  ", k=200)), None)]
+    docs = documents(spark, rows)
+    assert {r.doc_id for r in document_languages(docs).where("language = 'und'").collect()} == {300, 301, 302, 303}
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == known
