@@ -28,11 +28,18 @@ class LongestMatch(dict):
 
     ``begin`` holds the pieces that start a word, ``inside`` those that continue
     one.  A word that the pieces cannot cover counts as one unknown token.
+
+    An empty piece in ``begin`` stands for the bare space: a word that no other
+    piece begins is that token and pieces from ``inside``.  Each character that
+    no piece covers is then one unknown token.  The space joins a first character
+    that no piece begins with.
     """
 
     def __init__(self, begin: Iterable[str], inside: Iterable[str]):
         super().__init__()
         self.next: list[dict[str, int]] = [{}, {}]
+        begin = set(begin)
+        self.bare_space = "" in begin
         whole = set()
         for root, pieces in ((START, begin), (INSIDE, inside)):
             for piece in pieces:
@@ -50,6 +57,8 @@ class LongestMatch(dict):
         """Breadth first, so that a node's failure target is linked before it."""
         self.fail: list[int | None] = [None] * len(self.next)
         self.popped = [0] * len(self.next)
+        if self.bare_space:
+            self.fail[START], self.popped[START] = INSIDE, 1
         level = [START, INSIDE]
         while level:
             for parent in level:
@@ -63,16 +72,21 @@ class LongestMatch(dict):
                         back = self.fail[back]
                     if back is not None:
                         self.fail[node], self.popped[node] = self.next[back][c], count
+                    elif self.bare_space:
+                        self.fail[node], self.popped[node] = INSIDE, count + (parent != START)
             level = [node for parent in level for node in self.next[parent].values()]
 
     def count(self, word: str) -> int:
         node, tokens = START, 0
-        for c in word:
+        for at, c in enumerate(word):
             while (step := self.next[node].get(c)) is None:
                 tokens += self.popped[node]
                 node = self.fail[node]
                 if node is None:
-                    return 1
+                    if not self.bare_space:
+                        return 1
+                    tokens, step = tokens + (at > 0), INSIDE
+                    break
             node = step
         while node != INSIDE:
             tokens += self.popped[node]

@@ -10,7 +10,7 @@ from issuerscope.llm.byte_pairs import ByteEncoder
 from issuerscope.llm.common import tokenizer_file
 from issuerscope.llm.packing import pack, pack_documents
 from issuerscope.llm.piece_merges import PieceCodec, encode_pieces
-from issuerscope.llm.token_counts import LongestMatch, count_tokens
+from issuerscope.llm.token_counts import LongestMatch, count_tokens, matcher
 
 # Invented texts with odd spacing, scripts and control characters.
 ODD = ["", " ", "it's  12\n\n x", "▁ a▁", "né à ß €5 — “q”", "中文 テスト 😀", "a" * 3000, "\x00\t", "x <|endoftext|> y"]
@@ -48,6 +48,31 @@ def test_longest_match_equals_word_piece():
             assert counter.count(text) == len(library.encode(text).ids)
 
 
+def greedy(word, begin, inside):
+    """Longest pieces from the left, a space being the empty piece of ``begin``.
+    It joins a first character that no piece begins with."""
+    at, tokens, pieces = 0, 0, begin
+    while at < len(word) or pieces is begin:
+        size = max((n for n in range(len(word) - at + 1) if word[at:at + n] in pieces), default=None)
+        if size is None or (pieces is begin and size == 0 and not any(p[0] == word[0] for p in inside)):
+            size = 1
+        at, tokens, pieces = at + size, tokens + 1, inside
+    return tokens
+
+
+def test_bare_space_begins_words_that_no_piece_begins():
+    pick = random.Random(7)
+    word = lambda letters, most: "".join(pick.choice(letters) for _ in range(pick.randint(1, most)))
+    for _ in range(500):
+        begin, inside = [{word("abc", 5) for _ in range(pick.randint(0, 8))} for _ in range(2)]
+        counter = LongestMatch(begin | {""}, inside)
+        for text in (word("abc", 12), word("abcd", 12)):
+            assert counter.count(text) == greedy(text, begin | {""}, inside), (text, begin, inside)
+    counter = matcher(tokenizer_file("piece_bpe_32k.model"))
+    assert counter.count("0123456789abcdef0123456789abcdef01234567") > 20  # a made-up key
+    assert counter.count("中文") > 1 and counter.count("ñandú") > 1 and counter.count("the") == 1
+
+
 def test_packing_keeps_every_token_once_with_little_padding():
     pick = random.Random(3)
     for lengths in ([pick.randint(1, 5000) for _ in range(2000)], [1100] * 999, [1], [2048, 4096], []):
