@@ -8,12 +8,13 @@ stored before the next begins.  All but the last return the columns of
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuerscope.llm.common import read_table, saved, text_or_empty, tokenizer_file
-from issuerscope.llm.exact_dedup import exact_duplicates
+from issuerscope.llm.common import read_table, saved, tokenizer_file, with_row_keys
+from issuerscope.llm.exact_dedup import duplicate_rows
 from issuerscope.llm.language import document_languages
 from issuerscope.llm.near_dedup import near_duplicates
 from issuerscope.llm.packing import pack_documents
@@ -23,8 +24,11 @@ from issuerscope.llm.personal_data import find_personal_data, masked
 LEAST_CONFIDENCE = 0.5
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows that ``dropped`` lists by ``doc_id``, which is each row's own there."""
+    rows = with_row_keys(docs)
+    listed = dropped(rows.withColumn("doc_id", F.col("row_key")).select(*docs.columns))
+    return rows.join(listed.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,25 +36,25 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     Where no document has a label to learn from, all with letters stay.
     """
-    return without(docs, document_languages(docs).where(F.col("confidence") < LEAST_CONFIDENCE))
+    return without(docs, lambda rows: document_languages(rows).where(F.col("confidence") < LEAST_CONFIDENCE))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each text."""
-    return without(docs, exact_duplicates(docs).where("NOT kept"))
+    return without(docs, lambda rows: duplicate_rows(rows, "doc_id").where("NOT kept"))
 
 
 def no_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word runs."""
-    return without(docs, near_duplicates(docs).where("NOT kept"))
+    return without(docs, lambda rows: near_duplicates(rows).where("NOT kept"))
 
 
 def masked_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data and secrets by their kind."""
-    found = find_personal_data(docs).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("personal_spans"))
-    text = F.when(F.col("personal_spans").isNull(), F.col("text")).otherwise(masked(text_or_empty("text"), F.col("personal_spans")))
-    joined = docs.join(found, "doc_id", "left").withColumn("text", text)
-    return joined.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    text = F.when(F.size("spans") == 0, F.col("document.text")).otherwise(masked(F.col("document.text"), F.col("spans")))
+    found = find_personal_data(docs, whole_rows=True).select("document.*", text.alias("masked_text"))
+    changed = {"text": F.col("masked_text"), "n_chars": F.char_length("masked_text").cast(docs.schema["n_chars"].dataType)}
+    return found.withColumns(changed).select(*docs.columns)
 
 
 def packed_windows(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,6 +25,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Add ``row_key``, a number of each row's own that sorts as the ids do.
+
+    Ids serve as they are where none is null or repeated.  Other tables are
+    sorted and stored once, so that a row keeps its number in every later read.
+    """
+    ids = docs.select(F.col(id_col).cast("long").alias("id"))
+    if ids.groupBy("id").count().where("id IS NULL OR count > 1").isEmpty():
+        return docs.withColumn("row_key", F.col(id_col).cast("long"))
+    # The number in file order parts equal ids, so that many of them need not share a task.
+    placed = docs.withColumn("row_key", F.monotonically_increasing_id()).orderBy(F.col(id_col).cast("long"), "row_key")
+    return saved(placed.withColumn("row_key", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def keyed_text(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two columns an operator works on, a null text being empty."""
     return df.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))

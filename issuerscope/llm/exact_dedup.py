@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuerscope.llm.common import keyed_text, read_table, saved
+from issuerscope.llm.common import keyed_text, read_table, saved, with_row_keys
 from issuerscope.session import run_folder
 
 #: State on the executors' disks, taking only the space it needs.
@@ -76,17 +76,29 @@ def latest_entries(spark: SparkSession, updates: str) -> DataFrame:
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Find equal texts: ``(doc_id, keep_id, group_size, kept, digest)``, one row per document.
+    """Find equal texts: ``(doc_id, keep_id, group_size, kept, digest)``, one row per row of ``docs``.
 
-    Of equal texts the row with the largest id stays.  Null counts as the empty
-    text.  Rows that repeat an id count as one document.  A text that shares a
+    Of equal texts one row with the largest id stays.  Null counts as the empty
+    text.  Rows with a null or repeated id are judged each on its own.  A text that shares a
     digest but not its bytes with the one that stays would stay as well, as a
     group of its own.  An empty table gives no rows.
     """
-    spark = docs.sparkSession
+    rows = with_row_keys(docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")))
+    found = duplicate_rows(rows)
+    ids = rows.select("row_key", "doc_id")
+    if ids.where("NOT row_key <=> doc_id").isEmpty():
+        return found
+    kept = ids.select(F.col("row_key").alias("keep_id"), F.col("doc_id").alias("kept_doc"))
+    return (found.withColumnRenamed("doc_id", "row_key").join(ids, "row_key").join(kept, "keep_id")
+            .select("doc_id", F.col("kept_doc").alias("keep_id"), "group_size", "kept", "digest"))
+
+
+def duplicate_rows(rows: DataFrame, id_col: str = "row_key", text_col: str = "text") -> DataFrame:
+    """``exact_duplicates`` for ids that are neither null nor repeated."""
+    spark = rows.sparkSession
     root = run_folder(spark, "exact-dedup")
     landing, updates = f"{root}/digests", f"{root}/updates"
-    text_digests(docs, id_col, text_col).dropDuplicates(["doc_id"]).write.parquet(landing)
+    text_digests(rows, id_col, text_col).write.parquet(landing)
     digests = spark.read.schema("doc_id long, digest binary, locator string").parquet(landing).drop("locator")
     if digests.isEmpty():
         return digests.selectExpr("doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "digest")
@@ -94,12 +106,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = saved(digests.join(latest_entries(spark, updates), "digest"), "exact-groups")
 
     hits = groups.where("doc_id <> keep_id")
-    texts = keyed_text(docs, id_col, text_col)
+    texts = keyed_text(rows, id_col, text_col)
     stays = texts.join(groups.where("doc_id = keep_id AND group_size > 1").select("doc_id"), "doc_id", "left_semi")
-    stays = stays.select(F.col("doc_id").alias("keep_id"), F.col("text").alias("keep_text")).dropDuplicates(["keep_id"])
+    stays = stays.select(F.col("doc_id").alias("keep_id"), F.col("text").alias("keep_text"))
     compared = (texts.join(hits, "doc_id").join(stays, "keep_id")
-                .select("doc_id", "keep_id", "group_size", (F.col("text") == F.col("keep_text")).alias("same"), "digest")
-                .dropDuplicates(["doc_id"]))
+                .select("doc_id", "keep_id", "group_size", (F.col("text") == F.col("keep_text")).alias("same"), "digest"))
     compared = compared.select(
         "doc_id", F.when(F.col("same"), F.col("keep_id")).otherwise(F.col("doc_id")).alias("keep_id"),
         F.when(F.col("same"), F.col("group_size")).otherwise(F.lit(1)).cast("long").alias("group_size"),

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from issuerscope.llm.common import keyed_text, read_table, saved
+from issuerscope.llm.common import read_table, saved, text_or_empty
 from issuerscope.llm.label_model import fit_linear, posterior_labels
 
 # The fixed patterns.  Possessive quantifiers and the look-behinds keep long
@@ -100,20 +100,25 @@ def votes(value: Column, before: Column) -> Column:
     return F.concat(*[v.cast("int").cast("string") for v in voters])
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       whole_rows: bool = False) -> DataFrame:
     """``(doc_id, fixed, spans)``: the spans of the fixed patterns, and all spans.
 
+    With ``whole_rows``, ``document`` holds the row that the spans belong to.
+
     A span has its start and stop in code points and its kind; those the
     classifier adds are of kind ``secret`` and overlap no fixed one.  Null and
     empty texts have no spans.  A repeated row counts once for the classifier.
     An empty table gives no rows.
     """
-    texts = keyed_text(docs, id_col, text_col)
+    carried = ["document"] if whole_rows else []
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"),
+                        *[F.struct(*docs.columns).alias(name) for name in carried])
     text = F.col("text")
     before = lambda m: F.substring(text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT)))
     further = F.transform(spans(text, CANDIDATE, NEEDS["secret"]), lambda m: F.struct(
         m["start"].alias("start"), m["value"].alias("value"), votes(m["value"], before(m)).alias("votes")))
-    found = texts.select("doc_id", fixed_spans(text).alias("fixed"), further.alias("further"))
+    found = texts.select("doc_id", *carried, fixed_spans(text).alias("fixed"), further.alias("further"))
     apart = F.filter("further", lambda c: ~F.exists("fixed", lambda s: (s["start"] < c["start"] + F.char_length(c["value"]))
                                                     & (c["start"] < s["stop"])))
     found = saved(found.withColumn("further", apart), "spans")
@@ -123,7 +128,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     accepted = F.array(*map(F.lit, accepted_votes(dict(patterns)))).cast("array<string>")
     added = F.transform(F.filter("further", lambda c: F.array_contains(accepted, c["votes"])),
                         lambda c: as_span(c, len(PATTERNS), "secret"))
-    return found.select("doc_id", "fixed", F.array_sort(F.concat("fixed", added)).alias("spans"))
+    return found.select("doc_id", *carried, "fixed", F.array_sort(F.concat("fixed", added)).alias("spans"))
 
 
 def accepted_votes(patterns: dict[str, int]) -> list[str]:
