@@ -2,7 +2,8 @@
 
 E-mail addresses, IP, card and phone numbers follow fixed patterns and always
 count.  Further candidates are unusual tokens, such as access keys or mistyped
-card numbers.  Patterns, a word list and the context vote on each candidate;
+card numbers, and shorter or grouped values that a word such as "PIN" announces.
+Patterns, a word list and the context vote on each candidate;
 expectation-maximisation estimates how reliable the voters are, and a linear
 classifier trained on the resulting labels decides.
 
@@ -28,12 +29,23 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 #: Texts without this have no match, and are not searched further.
-NEEDS = {"email": "@", "ip": "[0-9][.][0-9]", "card": "[0-9]", "phone": "[+][0-9]", "secret": "[0-9]"}
+NEEDS = {"email": "@", "ip": "[0-9][.][0-9]", "card": "[0-9]", "phone": "[+][0-9]", "secret": "[0-9]|(?i:pass|pwd|secret)"}
 #: Further candidates: long tokens of letters, digits and signs as keys have them, with a digit.
 CANDIDATE = r"(?<![A-Za-z0-9_/+-])(?=[A-Za-z_/+-]*+[0-9])[A-Za-z0-9_/+-]{12,}+"
 # Words that announce something secret or personal.
 ANNOUNCING = ("token|secret|password|passwd|pwd|api[_ -]?key|key|auth|credential|bearer|login|pin|iban|account|konto"
               "|cuenta|compte|passport|ssn")
+#: An announcing word with what may stand between it and the value.
+ANNOUNCED = (rf"(?i:\b(?:{ANNOUNCING})\b(?:[^A-Za-z0-9]{{1,3}}(?:number|code|no|nr)\b)?(?:[^A-Za-z0-9]{{1,3}}is\b)?)"
+             "[^A-Za-z0-9]{1,6}")
+#: Announced values: account numbers in groups, digits in groups, and words with a digit.
+VALUE = ("(?:[A-Z]{2}[0-9]{2}(?:[ -][A-Z0-9]{4}){2,7}(?:[ -][A-Z0-9]{1,3})?(?![A-Za-z0-9])|[0-9]++(?:[ -][0-9]++)++(?![A-Za-z0-9])"
+         r"|(?![a-z]++://)[A-Za-z0-9!@#$%^&*+][^\s\"'<>,;]{2,}[^\s\"'<>,;.:)?])")
+#: Passwords need no digit where a sign assigns them.
+ASSIGNED = (r"(?<=[=:][ \"']{0,2})(?<=(?i:\b(?:password|passwd|pwd|secret))[ \"']{0,2}[=:][ \"']{0,2})"
+            r"[A-Za-z0-9!@#$%^&*+][^\s\"'<>,;]{2,}[^\s\"'<>,;.:)?]")
+# The looks back come after cheaper conditions that few words meet.
+CANDIDATES = rf"(?<![A-Za-z0-9])(?:(?=[^\s\"'<>,;0-9]*+[0-9])(?<={ANNOUNCED}){VALUE}|{ASSIGNED})|{CANDIDATE}"
 #: Characters before a candidate that count as its context.
 CONTEXT = 24
 
@@ -94,7 +106,7 @@ def votes(value: Column, before: Column) -> Column:
         value.rlike("[a-z]") & value.rlike("[A-Z]") & value.rlike("[0-9].*[0-9].*[0-9]"),
         F.length(F.regexp_replace(value, "[^0-9]", "")) * 4 > F.length(value),
         value.rlike("^[0-9-]{14,23}$"),
-        before.rlike(rf"(?i)\b({ANNOUNCING})\b[^A-Za-z0-9]*$"),
+        before.rlike(f"{ANNOUNCED}$"),
         before.rlike("[=:][ \"']*$"),
     ]
     return F.concat(*[v.cast("int").cast("string") for v in voters])
@@ -116,7 +128,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         *[F.struct(*docs.columns).alias(name) for name in carried])
     text = F.col("text")
     before = lambda m: F.substring(text, F.greatest(m["start"] - CONTEXT, F.lit(0)) + 1, F.least(m["start"], F.lit(CONTEXT)))
-    further = F.transform(spans(text, CANDIDATE, NEEDS["secret"]), lambda m: F.struct(
+    further = F.transform(spans(text, CANDIDATES, NEEDS["secret"]), lambda m: F.struct(
         m["start"].alias("start"), m["value"].alias("value"), votes(m["value"], before(m)).alias("votes")))
     found = texts.select("doc_id", *carried, fixed_spans(text).alias("fixed"), further.alias("further"))
     apart = F.filter("further", lambda c: ~F.exists("fixed", lambda s: (s["start"] < c["start"] + F.char_length(c["value"]))

@@ -69,6 +69,17 @@ def test_personal_data(spark):
     assert rows[0].masked == "é [EMAIL][EMAIL]" and rows[6].masked == 'token = "[SECRET]"' and rows[4].masked == ""
 
 
+def test_announced_values_are_masked(spark):
+    # Invented numbers and passwords.
+    texts = {"SSN 123-45-6789": "SSN [SECRET]", "my passport number is C01X00T47, thanks": "my passport number is [SECRET], thanks",
+             "PIN: 4711.": "PIN: [SECRET].", "password: hunter2": "password: [SECRET]", 'pwd = "swordfish"': 'pwd = "[SECRET]"',
+             "IBAN DE89 3704 0044 0532 0130 00 please": "IBAN [SECRET] please",
+             'token = "0123456789abcdef0123456789abcdef01234567"': 'token = "[SECRET]"',
+             "the key features and account managers of 2023": "the key features and account managers of 2023"}
+    found = find_personal_data(table(spark, texts), whole_rows=True)
+    assert {r.text: r.masked for r in found.select("document.text", masked(F.col("document.text"), F.col("spans")).alias("masked")).collect()} == texts
+
+
 def test_fingerprints_and_next_rows(spark):
     words = " ".join(f"w{i}" for i in range(200))
     docs = table(spark, [words, words, words[:400] + " other" * 70, "short", None])
