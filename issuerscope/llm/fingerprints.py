@@ -20,6 +20,12 @@ from pyspark.sql import Window
 from issuerscope.llm.common import keyed_text, read_table
 
 INNER = 3
+SPACE = r"\s\u0085\u00A0\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
+#: Thai, Lao, Burmese, Khmer, Japanese and Chinese, which part no words.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}"
+#: Between words: white space, either side of an unspaced character, and every place beyond a run's first 24 characters.
+BETWEEN = (rf"[{SPACE}]+|(?<=[{UNSPACED}])(?=[^{SPACE}])|(?<=[^{SPACE}])(?=[{UNSPACED}])"
+           rf"|(?<=[^{SPACE}]{{24}})(?=[^{SPACE}])")
 #: Equal steps into which the range of ids is counted, to deal rows out in order.
 CELLS = 1 << 14
 
@@ -52,9 +58,10 @@ def least_at_edge(inner: Column) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """The distinct anchors of a text, in order.  Words are what spaces part.
+    """The distinct anchors of a text, in order.  Words are what white space
+    parts; where that is missing, single characters, so that an edit stays local.
     Every text starts with a few blank words, so that the shortest has anchors."""
-    words = F.transform(F.split(text, " "), lambda word: F.hash(word))
+    words = F.transform(F.split(text, BETWEEN), lambda word: F.hash(word))
     return bound(bound(F.concat(F.array_repeat(F.lit(0), 2 * INNER - 1), words), inner_runs), least_at_edge)
 
 

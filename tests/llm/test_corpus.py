@@ -4,6 +4,7 @@ on small made-up rows, against brute force or known answers."""
 import io
 import random
 import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,16 @@ def test_fingerprints_and_next_rows(spark):
     assert [follows[i] for i in order] == order[1:] + order[:1]
 
 
+def test_edited_texts_without_spaces_stay_near(spark):
+    pick = random.Random(8)
+    for letters, gap in (("".join(map(chr, range(0x4E00, 0x5200))), ""), (string.ascii_letters + ",", ""), ("abcdefgh", "\n"), ("abcdefgh", "\t")):
+        text = gap.join("".join(pick.choices(letters, k=5)) for _ in range(80))
+        other = gap.join("".join(pick.choices(letters, k=5)) for _ in range(80))
+        marks = [r.anchors for r in fingerprints(table(spark, [text, text[:200] + other[200:], other])).orderBy("doc_id").collect()]
+        near = [len({*marks[0]} & {*m}) / len({*marks[0]} | {*m}) for m in marks]
+        assert near[0] == 1 and near[1] > 0.2 and near[2] < 0.1, (letters[:9], gap, near)
+
+
 def test_languages_and_toxicity_on_held_out_rows(spark):
     pick = random.Random(5)
     say = {"en": "the house and water of this with that", "de": "das haus und wasser der mit nicht ein", "fr": "la maison et eau de avec pas une"}
