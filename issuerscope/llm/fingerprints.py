@@ -26,8 +26,6 @@ UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x
 #: Between words: white space, either side of an unspaced character, and every place beyond a run's first 24 characters.
 BETWEEN = (rf"[{SPACE}]+|(?<=[{UNSPACED}])(?=[^{SPACE}])|(?<=[^{SPACE}])(?=[{UNSPACED}])"
            rf"|(?<=[^{SPACE}]{{24}})(?=[^{SPACE}])")
-#: Equal steps into which the range of ids is counted, to deal rows out in order.
-CELLS = 1 << 14
 
 
 def later(values: Column, steps: int) -> Column:
@@ -82,22 +80,19 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def in_order(texts: DataFrame) -> DataFrame:
     """Add ``block``: consecutive ids share one, and blocks hold about equally many rows.
 
-    Ids are counted in ``CELLS`` equal steps of their range, and only those
-    counts come to the driver.
+    The ids that part the blocks are found from the rows, not from the range of
+    ids, so that single far ids do not matter.  Only those come to the driver.
     """
-    spark = texts.sparkSession
-    low, high = texts.agg(F.min("doc_id"), F.max("doc_id")).first()
-    if low is None:
+    pieces = 4 * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / pieces for i in range(1, pieces)]
+    found = sorted({*(texts.agg(F.percentile_approx("doc_id", shares, 20 * pieces)).first()[0] or [])})
+    if not found:
         return texts.withColumn("block", F.lit(0))
-    width = (high - low) // CELLS + 1
-    cell = F.expr(f"CAST((doc_id - {low}L) DIV {width}L AS INT)")
-    counts = dict(texts.groupBy(cell.alias("cell")).count().collect())
-    share = sum(counts.values()) / (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))) or 1
-    blocks, before = [], 0
-    for number in range(CELLS):
-        blocks.append(int(before / share))
-        before += counts.get(number, 0)
-    return texts.withColumn("block", F.element_at(F.split(F.lit(",".join(map(str, blocks))), ",").cast("array<int>"), cell + 1))
+    edges = F.split(F.lit(",".join(map(str, found))), ",").cast("array<bigint>")
+    # A binary search for the number of edges below the id.
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(len(found).bit_length()))])
+    return texts.withColumn("block", F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(edges, at + step - 1) < F.col("doc_id"), at + step).otherwise(at)))
 
 
 def with_next(texts: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from issuerscope.llm.exact_dedup import exact_duplicates
-from issuerscope.llm.fingerprints import fingerprints, likeness, with_next
+from issuerscope.llm.fingerprints import fingerprints, in_order, likeness, with_next
 from issuerscope.llm.language import document_languages
 from issuerscope.llm.near_dedup import near_duplicates
 from issuerscope.llm.personal_data import find_personal_data, listed, masked
@@ -92,6 +92,9 @@ def test_fingerprints_and_next_rows(spark):
     follows = {r.doc_id: int(r["next"].text) for r in with_next(ids).collect()}
     order = sorted(follows)
     assert [follows[i] for i in order] == order[1:] + order[:1]
+    far = ids.union(spark.createDataFrame([(1 << 60, str(1 << 60))], ids.schema))
+    assert max(r["count"] for r in in_order(far).groupBy("block").count().collect()) < 20
+    assert {r.doc_id: int(r["next"].text) for r in with_next(far).collect()} == follows | {order[-1]: 1 << 60, 1 << 60: order[0]}
 
 
 def test_edited_texts_without_spaces_stay_near(spark):
