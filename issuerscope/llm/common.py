@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,19 @@ def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def words_of(text: bytes, letters: bytes, piece: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of a text in UTF-8, in order, as lists from about ``piece`` bytes each.
+
+    ``letters`` has the byte that each of the 256 bytes becomes first; spaces part words.
+    """
+    text, start = text.translate(letters), 0
+    while start < len(text):
+        end = text.find(b" ", start + piece)
+        end = len(text) if end < 0 else end
+        yield text[start:end].split()
+        start = end
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """A vocabulary file, read where the job starts; tasks get its bytes (a few MB at most)."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:

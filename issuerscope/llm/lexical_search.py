@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from issuerscope.llm.common import read_table, saved, text_or_empty
+from issuerscope.llm.common import read_table, saved, text_or_empty, words_of
 
 #: ASCII letters in lower case, digits and all bytes beyond ASCII as they are; every other byte parts terms.
 TERM_BYTES = bytes(b if chr(b).isalnum() else 32 for b in range(128)).lower() + bytes(range(128, 256))
@@ -38,16 +38,6 @@ LENGTH_PERCENT = 75
 LAST_ID = 2**63 - 1
 
 
-def terms(text: bytes, piece: int = 1 << 20) -> Iterator[list[bytes]]:
-    """The terms of a text in UTF-8, in order, as lists from about ``piece`` bytes each."""
-    text, start = text.translate(TERM_BYTES), 0
-    while start < len(text):
-        end = text.find(b" ", start + piece)
-        end = len(text) if end < 0 else end
-        yield text[start:end].split()
-        start = end
-
-
 def count_terms(vocabulary: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """For ``(doc_id, text)``, the number of terms and the counts of those in ``vocabulary``."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +45,7 @@ def count_terms(vocabulary: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBat
             lengths, ends, numbers, counts = [], [0], [], []
             for text in batch.column("text"):
                 found, n_terms = Counter(), 0
-                for words in terms(text.as_py()):
+                for words in words_of(text.as_py(), TERM_BYTES):
                     n_terms += len(words)
                     found.update(map(vocabulary.get, words))
                 found.pop(None, None)
@@ -136,7 +126,7 @@ def groups(items: DataFrame) -> Iterator[list[tuple]]:
         if group and (len(group) == GROUP_ITEMS or size + len(text) > GROUP_BYTES):
             yield group
             group, size = [], 0
-        group.append((item_id, sum(map(Counter, terms(bytes(text))), Counter())))
+        group.append((item_id, sum(map(Counter, words_of(bytes(text), TERM_BYTES)), Counter())))
         size += len(text)
     if group:
         yield group
