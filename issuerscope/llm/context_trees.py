@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,10 @@ WORD_BYTES = bytes(32 if 9 <= b <= 13 else b for b in range(128)).lower() + byte
 END = b"\n"
 #: Bytes of the longest context, up to 5.
 DEPTH = 5
-#: Items counted before a task hands its counts on, and bytes of the texts scored together.
-HELD_ITEMS, BLOCK_BYTES = 4_000_000, 64_000_000
+#: Bytes of the texts that share a block, and windows sorted at a time.
+BLOCK_BYTES, HELD_WINDOWS = 32_000_000, 2_000_000
+#: Windows are sorted with a tag of so many bits behind them.
+TAG_BITS = 15
 #: Windows are items of eight bytes that begin with spaces, which words never do.
 SPACES = 0x2020202020202020
 
@@ -66,43 +68,47 @@ def window_items(windows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(8), len(numbers), [None, pa.py_buffer(numbers.tobytes())]).cast(pa.binary())
 
 
-def items_of(words: Iterable[bytes], windows: np.ndarray) -> pa.Array:
-    return pa.concat_arrays([pa.array(list(words), pa.binary()), window_items(windows)])
-
-
-class Counts:
-    """Numbers of words and windows."""
+class Windows:
+    """Tagged windows, handed on sorted in runs of equal ones."""
 
     def __init__(self) -> None:
-        self.words, self.windows, self.size = Counter(), [], 0
+        self.parts, self.size = [], 0
 
-    def add(self, words: list[bytes], windows: np.ndarray) -> None:
-        self.words.update(words)
-        self.windows.append(windows)
+    def add(self, windows: np.ndarray, tag: int) -> None:
+        self.parts.append(windows << TAG_BITS | tag)
         self.size += len(windows)
 
-    def table(self) -> tuple[pa.Array, np.ndarray]:
-        windows, times = np.unique(np.concatenate([np.zeros(0, np.int64), *self.windows]), return_counts=True)
-        return items_of(self.words, windows), np.concatenate([np.fromiter(self.words.values(), np.int64), times])
-
-
-def count_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The items of ``(learn, text)`` with their number in texts to learn from and in others."""
-    counts = {True: Counts(), False: Counts()}
-
-    def handed_on(learn: bool) -> pa.RecordBatch:
-        items, times = counts[learn].table()
-        counts[learn] = Counts()
-        none = np.zeros(len(times), np.int64)
-        return pa.RecordBatch.from_arrays([items, *map(pa.array, (times, none) if learn else (none, times))], ["item", "learned", "other"])
-
-    for batch in batches:
-        for learn, text in zip(batch.column("learn").to_pylist(), batch.column("text")):
-            for words, windows in read(text.as_py()):
-                counts[learn].add(words, windows)
-                if counts[learn].size > HELD_ITEMS:
-                    yield handed_on(learn)
-    yield from map(handed_on, counts)
+    def runs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each window once, where its run starts, and the tags of all windows."""
+        tagged = np.sort(np.concatenate(self.parts))
+        windows = tagged >> TAG_BITS
+        starts = np.flatnonzero(np.diff(windows, prepend=-1))
+        self.__init__()
+        return windows[starts], starts, tagged & (1 << TAG_BITS) - 1
+
+
+def block_items(texts: pa.Table) -> pa.Table:
+    """The items of a block's texts, each once, with their number in texts to learn from."""
+    words, held, found = Counter(), Windows(), []
+
+    def counted() -> None:
+        windows, starts, learned = held.runs()
+        found.append((windows, np.add.reduceat(learned, starts)))
+
+    for learn, text in zip(texts.column("learn").to_pylist(), texts.column("text")):
+        for found_words, windows in read(text.as_py()):
+            words.update(found_words if learn else dict.fromkeys(found_words, 0))
+            held.add(windows, int(learn))
+            if held.size > HELD_WINDOWS:
+                counted()
+    if held.size:
+        counted()
+    windows, learned = map(np.concatenate, zip(*found))
+    windows, place = np.unique(windows, return_inverse=True)
+    items = pa.concat_arrays([pa.array(list(words), pa.binary()), window_items(windows)])
+    learned = np.bincount(place, learned).astype(np.int64)
+    return pa.table({"block": pa.repeat(texts.column("block")[0], len(items)), "item": items,
+                     "learned": np.concatenate([np.fromiter(words.values(), np.int64), learned])})
 
 
 def log_gamma(x: Column) -> Column:
@@ -176,32 +182,36 @@ def window_probabilities(found: DataFrame) -> DataFrame:
             .groupBy("item").agg(F.sum(F.log10(chance)).alias("score")))
 
 
-def distinct_items(texts: pa.Table) -> pa.Table:
-    """The items of a block, each once."""
-    found = Counts()
-    for text in texts.column("text"):
-        for words, windows in read(text.as_py()):
-            found.add(words, windows)
-            if found.size > HELD_ITEMS:
-                found.windows, found.size = [np.unique(np.concatenate(found.windows))], 0
-    items, _ = found.table()
-    return pa.table({"block": pa.repeat(texts.column("block")[0], len(items)), "item": items})
-
-
 def score_block(texts: pa.Table, items: pa.Table) -> pa.Table:
     """Sum up the values of each text's items."""
     is_window = pc.equal(pc.binary_slice(items.column("item"), 0, 1), b" ")
     words, windows = items.filter(pc.invert(is_window)), items.filter(is_window)
     place = dict(zip(words.column("item").to_pylist(), range(len(words))))
     values = np.column_stack([words.column(name).to_numpy() for name in ("known", "base")])
-    numbers = np.frombuffer(b"".join(windows.column("item").to_pylist()), ">i8") & (1 << 8 * (DEPTH + 1)) - 1
+    numbers = np.frombuffer(b"".join(pc.cast(part, pa.binary(8)).buffers()[1] for part in windows.column("item").chunks), ">i8")
+    numbers = numbers.astype(np.int64) & (1 << 8 * (DEPTH + 1)) - 1
     order = np.argsort(numbers)
     numbers, scores = numbers[order], windows.column("score").to_numpy()[order]
     sums = np.zeros((len(texts), 4))
+    held, first = Windows(), 0
+
+    def summed(rows: np.ndarray) -> None:
+        found, starts, tags = held.runs()
+        value = np.repeat(scores[np.searchsorted(numbers, found)], np.diff(starts, append=len(tags)))
+        rows[:, 3] += np.bincount(tags, value, minlength=len(rows))
+
     for row, text in enumerate(texts.column("text")):
         for found, places in read(text.as_py()):
-            known, base = values[[place[word] for word in found]].sum(axis=0)
-            sums[row] += len(found), known, base, scores[np.searchsorted(numbers, places)].sum()
+            sums[row, :3] += len(found), *values[[place[word] for word in found]].sum(axis=0)
+            held.add(places, row - first)
+            if held.size > HELD_WINDOWS:
+                summed(sums[first:row + 1])
+        if not held.size or row - first == (1 << TAG_BITS) - 1:
+            if held.size:
+                summed(sums[first:row + 1])
+            first = row + 1
+    if held.size:
+        summed(sums[first:])
     return pa.table({"doc_id": texts.column("doc_id"), "learn": texts.column("learn"), "n_tokens": sums[:, 0].astype(np.int64),
                      "n_known": sums[:, 1].astype(np.int64), "base_score": sums[:, 2], "score": sums[:, 3]})
 
@@ -221,17 +231,17 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(learn, F.lit(True)).alias("learn"),
                         text_or_empty(text_col).cast("binary").alias("text"))
-    items = saved(texts.select("learn", "text").mapInArrow(count_items, "item binary, learned long, other long")
-                  .groupBy("item").agg(F.sum("learned").alias("learned"), F.sum("other").alias("other")), "items")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES)))
+    found = saved(texts.groupBy("block").applyInArrow(block_items, "block long, item binary, learned long"), "block-items")
+    items = saved(found.groupBy("item").agg(F.sum("learned").alias("learned")), "items")
     is_window = F.substring("item", 1, 1) == F.lit(b" ")
     words, windows = items.where(~is_window), items.where(is_window)
     total, distinct = words.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0)).first()
-    size = windows.agg(F.coalesce(F.sum(F.col("learned") + F.col("other")), F.lit(0))).first()[0]
     base = F.log10((F.col("learned") + 0.5) / (total + 0.5 * (distinct + 1)))
     values = words.select("item", (F.col("learned") > 0).cast("double").alias("known"), base.alias("base"), F.lit(0.0).alias("score"))
     values = saved(values.union(window_probabilities(windows).select("item", F.lit(0.0), F.lit(0.0), "score")), "item-values")
-    texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES)))
-    asked = texts.groupBy("block").applyInArrow(distinct_items, "block long, item binary").join(values, "item")
+    asked = found.select("block", "item").join(values, "item")
     scored = texts.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
         score_block, "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "learn", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
