@@ -23,9 +23,11 @@ INNER = 3
 SPACE = r"\s\u0085\u00A0\u2000-\u200A\u2028\u2029\u202F\u205F\u3000"
 #: Thai, Lao, Burmese, Khmer, Japanese and Chinese, which part no words.
 UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}"
-#: Between words: white space, either side of an unspaced character, and every place beyond a run's first 24 characters.
-BETWEEN = (rf"[{SPACE}]+|(?<=[{UNSPACED}])(?=[^{SPACE}])|(?<=[^{SPACE}])(?=[{UNSPACED}])"
-           rf"|(?<=[^{SPACE}]{{24}})(?=[^{SPACE}])")
+#: Between words: white space, and inside a run the places before a capital or digit that follows a small letter
+#: and after a mark, so that long keys, addresses and codes have parts as well.
+BETWEEN = rf"[{SPACE}]+|(?=[A-Z0-9])(?<=[a-z])|(?<=[-,;:./_=+|&])(?=[^{SPACE}])"
+#: In texts with unspaced characters also either side of each.
+BETWEEN_UNSPACED = rf"{BETWEEN}|(?<=[{UNSPACED}])(?=[^{SPACE}])|(?<=[^{SPACE}])(?=[{UNSPACED}])"
 
 
 def later(values: Column, steps: int) -> Column:
@@ -56,10 +58,11 @@ def least_at_edge(inner: Column) -> Column:
 
 
 def anchors(text: Column) -> Column:
-    """The distinct anchors of a text, in order.  Words are what white space
-    parts; where that is missing, single characters, so that an edit stays local.
+    """The distinct anchors of a text, in order.  How a text is parted into words
+    depends on the characters beside each place alone, so an edit stays local.
     Every text starts with a few blank words, so that the shortest has anchors."""
-    words = F.transform(F.split(text, BETWEEN), lambda word: F.hash(word))
+    parted = F.when(text.rlike(f"[{UNSPACED}]"), F.split(text, BETWEEN_UNSPACED)).otherwise(F.split(text, BETWEEN))
+    words = F.transform(parted, lambda word: F.hash(word))
     return bound(bound(F.concat(F.array_repeat(F.lit(0), 2 * INNER - 1), words), inner_runs), least_at_edge)
 
 
@@ -96,21 +99,21 @@ def in_order(texts: DataFrame) -> DataFrame:
 
 
 def with_next(texts: DataFrame) -> DataFrame:
-    """Add the row of the next larger id as ``next``; the first row follows the last.
+    """Add ``anchors``, and the text and anchors of the next larger id as ``next``; the first row follows the last.
 
-    Rows cross the network once, by block.  Only the first row of each block is
-    looked up on its own, for the last row of the block before.
+    Rows with equal ids, null ones included, go by text; each has the one after it as its next.  Rows cross
+    the network once, by block.  Only the first text of each block is looked up on its own, for the last row
+    of the block before.
     """
     dealt = in_order(texts)
-    rest = [c for c in texts.columns if c != "doc_id"]
-    firsts = dealt.groupBy("block").agg(F.min("doc_id").alias("doc_id"))
+    firsts = dealt.groupBy("block").agg(F.min_by("text", F.struct("doc_id", "text")).alias("text"))
     order = Window.orderBy("block")  # a row per block, not per document
-    follows = firsts.select("doc_id", F.coalesce(F.lag("block").over(order), F.max("block").over(
+    after = firsts.select("text", F.coalesce(F.lag("block").over(order), F.max("block").over(
         order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("block"))
-    after = texts.join(F.broadcast(follows), "doc_id").select("block", F.struct(*rest).alias("after"))
-    within = F.lead(F.struct(*rest)).over(Window.partitionBy("block").orderBy("doc_id"))
-    return (dealt.withColumn("next", within).join(F.broadcast(after), "block", "left")
-            .withColumn("next", F.coalesce("next", "after")).drop("after", "block"))
+    after = after.select("block", F.struct("text", anchors(F.col("text")).alias("anchors")).alias("after"))
+    rows = dealt.withColumn("anchors", anchors(F.col("text")))
+    within = F.lead(F.struct("text", "anchors")).over(Window.partitionBy("block").orderBy("doc_id", "text"))
+    return rows.withColumn("next", within).join(after, "block").withColumn("next", F.coalesce("next", "after")).drop("after", "block")
 
 
 def edit_resistance(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +123,7 @@ def edit_resistance(spark: SparkSession, folder: str) -> DataFrame:
     the next document.  Comparing the two fingerprints, and the next
     document's, shows how well they tell an edited text from a different one.
     """
-    texts = keyed_text(read_table(spark, folder, "documents"), "doc_id", "text").withColumn("anchors", anchors(F.col("text")))
+    texts = keyed_text(read_table(spark, folder, "documents"), "doc_id", "text")
     pairs = with_next(texts).withColumn("n_chars", F.char_length("text").cast("long"))
     half = F.expr("CAST(n_chars DIV 2 AS INT)")
     kept = F.left("text", F.col("n_chars").cast("int") - half)

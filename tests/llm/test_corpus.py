@@ -1,6 +1,7 @@
 """Deduplication, personal data, fingerprints, languages, toxicity and archives
 on small made-up rows, against brute force or known answers."""
 
+import hashlib
 import io
 import random
 import re
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from issuerscope.llm.exact_dedup import exact_duplicates
-from issuerscope.llm.fingerprints import fingerprints, in_order, likeness, with_next
+from issuerscope.llm.fingerprints import edit_resistance, fingerprints, in_order, likeness, with_next
 from issuerscope.llm.language import document_languages
 from issuerscope.llm.near_dedup import near_duplicates
 from issuerscope.llm.personal_data import find_personal_data, listed, masked
@@ -97,6 +98,24 @@ def test_fingerprints_and_next_rows(spark):
     assert {r.doc_id: int(r["next"].text) for r in with_next(far).collect()} == follows | {order[-1]: 1 << 60, 1 << 60: order[0]}
 
 
+def test_edited_copies_equal_a_plain_version(spark, tmp_path):
+    texts = {5: ["one two three four", "five"], -2: ["é" * 9], None: [None], 1 << 60: ["", "a b c d e f g h i j k"]}
+    rows = [(i, text, "x", "y") for i, group in texts.items() for text in group]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    got = edit_resistance(spark, str(tmp_path)).collect()
+    ordered = sorted(((i, text or "") for i, text, *_ in rows), key=lambda r: (r[0] is not None, r))
+    want = []
+    for (i, text), (_, after) in zip(ordered, ordered[1:] + ordered[:1]):
+        half = len(text) // 2
+        edited = text[:len(text) - half] + after[:half]
+        want.append((i, len(text), hashlib.sha256(edited.encode()).hexdigest(), edited == text, after == text))
+    key = lambda r: (r[0] is not None, *r[:3])
+    assert sorted([(r.doc_id, r.n_chars, r.edited_sha256, r.fingerprint == r.edited_fingerprint and r.near_edited == 1, r.near_next == 1)
+                   for r in got], key=key) == sorted(want, key=key)
+    spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert edit_resistance(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_edited_texts_without_spaces_stay_near(spark):
     pick = random.Random(8)
     for letters, gap in (("".join(map(chr, range(0x4E00, 0x5200))), ""), (string.ascii_letters + ",", ""), ("abcdefgh", "\n"), ("abcdefgh", "\t")):
