@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ END = b"\n"
 #: Bytes of the longest context, up to 5.
 DEPTH = 5
 #: Bytes of the texts that share a block, and windows sorted at a time.
-BLOCK_BYTES, HELD_WINDOWS = 32_000_000, 2_000_000
+BLOCK_BYTES, HELD_WINDOWS = 24_000_000, 1_000_000
 #: Windows are sorted with a tag of so many bits behind them.
 TAG_BITS = 15
 #: Windows are items of eight bytes that begin with spaces, which words never do.
@@ -182,16 +182,23 @@ def window_probabilities(found: DataFrame) -> DataFrame:
             .groupBy("item").agg(F.sum(F.log10(chance)).alias("score")))
 
 
-def score_block(texts: pa.Table, items: pa.Table) -> pa.Table:
-    """Sum up the values of each text's items."""
+def score_blocks(known_from: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Sum up the values of each text's items; words were learned if theirs is above ``known_from``."""
+    def scored(texts: pa.Table, items: pa.Table) -> pa.Table:
+        return score_block(texts, items.select(["item", "value"]), known_from)
+    return scored
+
+
+def score_block(texts: pa.Table, items: pa.Table, known_from: float) -> pa.Table:
     is_window = pc.equal(pc.binary_slice(items.column("item"), 0, 1), b" ")
     words, windows = items.filter(pc.invert(is_window)), items.filter(is_window)
     place = dict(zip(words.column("item").to_pylist(), range(len(words))))
-    values = np.column_stack([words.column(name).to_numpy() for name in ("known", "base")])
+    base = words.column("value").to_numpy()
+    values = np.column_stack([base > known_from, base])
     numbers = np.frombuffer(b"".join(pc.cast(part, pa.binary(8)).buffers()[1] for part in windows.column("item").chunks), ">i8")
     numbers = numbers.astype(np.int64) & (1 << 8 * (DEPTH + 1)) - 1
     order = np.argsort(numbers)
-    numbers, scores = numbers[order], windows.column("score").to_numpy()[order]
+    numbers, scores = numbers[order], windows.column("value").to_numpy()[order]
     sums = np.zeros((len(texts), 4))
     held, first = Windows(), 0
 
@@ -238,12 +245,12 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     is_window = F.substring("item", 1, 1) == F.lit(b" ")
     words, windows = items.where(~is_window), items.where(is_window)
     total, distinct = words.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0)).first()
-    base = F.log10((F.col("learned") + 0.5) / (total + 0.5 * (distinct + 1)))
-    values = words.select("item", (F.col("learned") > 0).cast("double").alias("known"), base.alias("base"), F.lit(0.0).alias("score"))
-    values = saved(values.union(window_probabilities(windows).select("item", F.lit(0.0), F.lit(0.0), "score")), "item-values")
+    whole = total + 0.5 * (distinct + 1)
+    values = words.select("item", F.log10((F.col("learned") + 0.5) / whole).alias("value"))
+    values = saved(values.union(window_probabilities(windows)), "item-values")
     asked = found.select("block", "item").join(values, "item")
     scored = texts.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
-        score_block, "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, score double")
+        score_blocks(math.log10(1 / whole)), "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "learn", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
