@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluation, feeds, macro, model, news, panel, prices, profile, scoring
+from ..operators import evaluation, feeds, macro, model, news, panel, point_in_time, prices, profile, scoring
 from ..operators import features as feat
 from ..functions.columns import query_term
 from ..functions.sentiment import score_titles
@@ -248,6 +248,18 @@ def features_as_of(spark: SparkSession, base_dir: str, as_of: str = "2025-06-30"
     return panel.rows_as_of(stages.features(RawTables(spark, base_dir)), as_of)
 
 
+def point_in_time_features(spark: SparkSession, base_dir: str, tickers=None, start=prices.DEFAULT_START,
+                           country: str = stages.DEFAULT_COUNTRY, macro_lag_years: int = 2) -> DataFrame:
+    """Write and return the feature table without look-ahead: quotes and headlines count from
+    the day they landed, a year's macro values from ``macro_lag_years`` after its 1 January."""
+    raw = RawTables(spark, base_dir)
+    technical = point_in_time.factors_as_known(prices.select_quotes(raw.quotes, tickers, start))
+    annual = macro.ingest_macro(raw.macro_payloads, country).withColumn("date", F.add_months("date", 12 * macro_lag_years))
+    daily_news = news.news_daily(point_in_time.headlines_as_known(raw.headlines))
+    rows = stages.features_from(technical, macro.daily_steps(annual), daily_news)
+    return _store(spark, "point-in-time").write(rows, "point_in_time_features")
+
+
 def csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the feature table as headed CSV (keys first) and read it back
     with its declared schema."""
