@@ -22,9 +22,10 @@ FEED_ITEM_LIMIT = 200  # items read per feed, counted before the recency filter
 
 def parse_feeds(payloads: DataFrame) -> DataFrame:
     """Add ``_doc`` (the parsed RSS document) to each payload row.  It is NULL
-    if anything but space, comments and instructions follows the document."""
-    after = F.regexp_extract("payload", r"(?s)</rss\s*>(.*)$", 1)
-    after = F.regexp_replace(after, r"(?s)<!--.*?-->|<\?.*?\?>", "")
+    if anything but space, comments and instructions follows the document.
+    CDATA sections and comments go first, as they may quote the closing tag."""
+    markup = F.regexp_replace("payload", r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>", "")
+    after = F.regexp_extract(markup, r"(?s)</rss\s*>(.*)$", 1)
     return payloads.withColumn("_doc", F.when(~F.coalesce(after, F.lit("")).rlike(r"\S"),
                                               F.from_xml("payload", RSS_SCHEMA, XML_OPTIONS)))
 

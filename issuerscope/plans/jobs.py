@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluation, feeds, macro, model, news, panel, point_in_time, prices, profile, scoring
+from ..operators import evaluation, feeds, macro, mentions, model, news, panel, peers, point_in_time, prices, profile, scoring
 from ..operators import features as feat
 from ..functions.columns import query_term
 from ..functions.sentiment import score_titles
@@ -93,6 +93,12 @@ def return_dispersion(spark: SparkSession, base_dir: str) -> DataFrame:
     return panel.return_dispersion(stages.technical(RawTables(spark, base_dir)))
 
 
+def issuer_peers(spark: SparkSession, base_dir: str, k: int = 10, min_rows: int = 90) -> DataFrame:
+    """Each issuer's ``k`` closest peers by correlation of 7-row returns."""
+    checkpoint_root(spark)
+    return peers.issuer_peers(stages.technical(RawTables(spark, base_dir)), k, min_rows)
+
+
 def issuer_query_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each issuer's news search term: the ticker cut at its first dot."""
     issuers = RawTables(spark, base_dir).issuers
@@ -189,6 +195,12 @@ def negative_news_spikes(spark: SparkSession, base_dir: str, k: int = 100, min_i
     return news.negative_news_spikes(news.news_daily(RawTables(spark, base_dir).headlines), k, min_items)
 
 
+def headline_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every issuer named in each headline's title, whichever issuer it was filed under."""
+    raw = RawTables(spark, base_dir)
+    return mentions.headline_mentions(raw.headlines, raw.issuers)
+
+
 def headline_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rule-based title score of every archived item, beside the vendor score."""
     raw = RawTables(spark, base_dir)

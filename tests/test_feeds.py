@@ -33,6 +33,13 @@ def test_items_positions_entities_and_dates(spark):
     assert out[2].published_utc is None
 
 
+def test_closing_tags_quoted_in_a_title_or_comment(spark):
+    docs = [rss(["<item><title><![CDATA[how </rss> ends]]></title></item>"]), rss(["<!-- </rss> --><item><title>x</title></item>"]),
+            rss(["<item><title>y</title></item>"]) + "<!-- </rss> -->\n", rss(["<item><title>z</title></item>"]) + "more"]
+    assert {r.fetch_id: r.title for r in feeds.feed_items(payloads(spark, docs)).collect()} == {1: "how </rss> ends", 2: "x", 3: "y"}
+    assert [(r.fetch_id, r.reason) for r in feeds.feed_quarantine(payloads(spark, docs)).collect()] == [(4, "malformed")]
+
+
 def test_quarantine_reasons(spark):
     docs = [None, "   ", rss(["<item><title>x</title>"])[:60], rss([]), rss(["<item><title>x</title></item>"])]
     out = {r.fetch_id: r.reason for r in feeds.feed_quarantine(payloads(spark, docs)).collect()}
