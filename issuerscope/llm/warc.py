@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from issuerscope.llm.common import read_table, saved, text_or_empty
-from issuerscope.session import run_folder
+from issuerscope.session import folder_uri, run_folder
 
 CHUNK = 1 << 20
 #: Payload bytes after which a task starts its next archive.
@@ -216,7 +216,6 @@ def archived_pages(spark: SparkSession, folder: str, least_bytes: int = 0) -> Da
     empty payload.  Repeated rows are records of their own.  An empty table
     gives no archive and no rows.
     """
-    root = run_folder(spark, "warc")
-    root = root if "://" in root else f"file://{root}"
+    root = folder_uri(run_folder(spark, "warc"))
     records = with_first_page(read_table(spark, folder, "pages"), least_bytes)
     return read_archives(normalise_archives(write_archives(records, root), root), root)

@@ -17,7 +17,7 @@ from issuerscope.llm.near_dedup import near_duplicates
 from issuerscope.llm.personal_data import find_personal_data, listed, masked
 from issuerscope.llm.toxicity import score_toxicity
 from issuerscope.llm.warc import inflate, normalise_archives, read_archives, split_records, with_first_page, write_archives
-from issuerscope.session import run_folder
+from issuerscope.session import folder_uri, run_folder
 
 SCHEMA = "doc_id long, text string, kept string, digest string"
 
@@ -145,7 +145,7 @@ def test_languages_and_toxicity_on_held_out_rows(spark):
 def test_archives_round_trip(spark):
     pages = spark.createDataFrame([(7, "http://a.example/ä b", "é\r\n\r\nx"), (9, None, "é\r\n\r\nx"), (-3, "u", None)],
                                   "page_id long, url string, html string")
-    root = "file://" + run_folder(spark, "archives").removeprefix("file:")
+    root = folder_uri(run_folder(spark, "archives"))
     found = read_archives(normalise_archives(write_archives(with_first_page(pages), root), root), root).collect()
     assert {(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in found} == {
         (7, 7, "response", None), (9, 7, "revisit", 7), (-3, 0, "response", None)}
