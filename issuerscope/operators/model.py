@@ -29,26 +29,31 @@ class TrainingSetError(ValueError):
     """The training rows are absent or hold a single class."""
 
 
-def assign_split(rows: DataFrame, train_share: float = 0.8) -> DataFrame:
-    """Add ``split``: the first ``floor(train_share * n)`` rows in
-    ``(date, ticker)`` order are ``train``, the rest ``test``.
+def with_positions(rows: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Add ``position``, from 1 in ``(date, ticker)`` order, and ``total``, the number of rows (of each group ``by``).
 
     Only a per-date histogram (one row per date) is ordered globally; it gives
     each date the number of rows before it, broadcast back to the rows.  A
     row's global position is that offset plus its rank by ticker within its
     date (a window partitioned by date, at most one row per issuer each).
     """
-    per_date = rows.groupBy("date").agg(F.count(F.lit(1)).alias("_n"))
-    whole = Window.partitionBy(F.lit(0))
-    before = Window.partitionBy(F.lit(0)).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    cuts = per_date.select(
-        "date",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
-        F.floor(F.lit(float(train_share)) * F.sum("_n").over(whole)).alias("_n_train"))
-    side, _ = broadcast_if_small(cuts)
-    position = F.col("_before") + F.row_number().over(Window.partitionBy("date").orderBy("ticker"))
-    split = F.when(position <= F.col("_n_train"), F.lit("train")).otherwise(F.lit("test"))
-    return rows.join(side, "date").withColumn("split", split).drop("_before", "_n_train")
+    by = by or []
+    per_date = rows.groupBy(*by, "date").agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(*by or [F.lit(0)])
+    before = whole.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_date.select(*by, "date", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+                              F.sum("_n").over(whole).alias("total"))
+    side, _ = broadcast_if_small(offsets)
+    position = F.col("_before") + F.row_number().over(Window.partitionBy(*by, "date").orderBy("ticker"))
+    return rows.join(side, [*by, "date"]).withColumn("position", position).drop("_before")
+
+
+def assign_split(rows: DataFrame, train_share: float = 0.8, by: list[str] | None = None) -> DataFrame:
+    """Add ``split``: the first ``floor(train_share * n)`` rows in
+    ``(date, ticker)`` order are ``train``, the rest ``test``."""
+    trains = F.col("position") <= F.floor(F.lit(float(train_share)) * F.col("total"))
+    return (with_positions(rows, by).withColumn("split", F.when(trains, F.lit("train")).otherwise(F.lit("test")))
+            .drop("position", "total"))
 
 
 def scaler_stats(train: DataFrame) -> DataFrame:

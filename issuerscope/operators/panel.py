@@ -22,7 +22,7 @@ def by_ticker() -> Window:
     return Window.partitionBy("ticker").orderBy("date")
 
 
-def align_calendar(prices: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def align_calendar(prices: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS, by: list[str] | None = None) -> DataFrame:
     """Give each ticker a row on every date of the combined calendar, from its
     first non-null price on, carrying the last non-null price forward.
 
@@ -32,17 +32,22 @@ def align_calendar(prices: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_RO
     ticker's grid.  Grid rows and price rows are then unioned and a single
     window per ticker fills prices forward, so the fill costs one shuffle by
     ticker.  A calendar too large to broadcast takes an equi-join path instead.
+
+    With ``by``, columns that are the same on all of a ticker's rows, each group
+    of tickers has a calendar of its own.
     """
-    calendar = prices.select("date").distinct()
+    by = by or []
+    calendar = prices.select(*by, "date").distinct()
     firsts = (prices.where(F.col("price").isNotNull())
-              .groupBy("ticker").agg(F.min("date").alias("first_date")))
+              .groupBy("ticker", *by).agg(F.min("date").alias("first_date")))
     cal, small = broadcast_if_small(calendar, max_broadcast_rows)
     if small:
-        grid = firsts.join(cal, cal["date"] >= firsts["first_date"]).select("ticker", "date")
+        same = [cal[c] == firsts[c] for c in by]
+        grid = firsts.join(cal, [*same, cal["date"] >= firsts["first_date"]]).select("ticker", "date")
     else:
         last = calendar.agg(F.max("date")).first()[0]
-        days = firsts.select("ticker", F.explode(F.sequence("first_date", F.lit(last))).alias("date"))
-        grid = days.join(calendar, "date").select("ticker", "date")
+        days = firsts.select("ticker", *by, F.explode(F.sequence("first_date", F.lit(last))).alias("date"))
+        grid = days.join(calendar, [*by, "date"]).select("ticker", "date")
     rows = (grid.select("ticker", "date", F.lit(None).cast("double").alias("price"), F.lit(1).alias("_grid"))
             .unionByName(prices.select("ticker", "date", "price", F.lit(0).alias("_grid"))))
     fill = Window.partitionBy("ticker").orderBy("date", "_grid").rowsBetween(Window.unboundedPreceding, 0)

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import evaluation, feeds, macro, mentions, model, news, panel, peers, point_in_time, prices, profile, scoring
+from ..operators import evaluation, feeds, grouped_model, macro, mentions, model, news, panel, peers, point_in_time, prices, profile, scoring
 from ..operators import features as feat
+from ..operators.common import broadcast_if_small
 from ..functions.columns import query_term
 from ..functions.sentiment import score_titles
 from ..schemas import FEATURE_TABLE, MODEL, NEWS
@@ -435,6 +436,51 @@ def holdout_metrics(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     return metrics
 
 
+def country_models(spark: SparkSession, base_dir: str, start=prices.DEFAULT_START, horizon: int = 30,
+                   threshold: float = -0.10, train_share: float = 0.8) -> DataFrame:
+    """Fit and test a model for each country on its own issuers, calendar and macro values.
+
+    Also writes the models with their feature order, and a list of the countries
+    whose training rows were missing or of one class."""
+    checkpoint_root(spark)
+    raw = RawTables(spark, base_dir)
+    issuers = raw.issuers.where(F.col("country").isNotNull()).select("ticker", "country").distinct()
+    members, _ = broadcast_if_small(issuers)
+    quotes = prices.ingest_prices(raw.quotes, start=start).join(members, "ticker")
+    technical = panel.technical_factors(panel.align_calendar(quotes, by=["country"]))
+    labeled = macro.attach_country_macro(feat.label_distress(technical, horizon, threshold), issuers, stages.country_macro_daily(raw))
+    rows = feat.complete_cases(feat.attach_news(labeled, news.news_daily(raw.headlines)))
+    rows = model.assign_split(rows.join(members, "ticker").withColumnRenamed("country", "model").checkpoint(), train_share, ["model"]).checkpoint()
+    models = grouped_model.fit_groups(rows.where(F.col("split") == "train"))
+    store = _store(spark, "country-models")
+    models = store.write(models.withColumnRenamed("model", "country"), "models").withColumnRenamed("country", "model")
+    sizes = rows.groupBy("model").agg(F.count_if(F.col("split") == "train").alias("n_train"), F.count_if(F.col("split") == "test").alias("n_test"))
+    counts = (issuers.groupBy(F.col("country").alias("model")).agg(F.count("*").alias("issuers"))
+              .join(sizes, "model", "left").fillna(0, ["n_train", "n_test"]))
+    report = grouped_model.with_metrics(counts, models, grouped_model.score_groups(rows.where(F.col("split") == "test"), models))
+    report = store.write(report.withColumnRenamed("model", "country"), "country_metrics")
+    store.write(report.where(F.col("accuracy").isNull()).select("country", "n_train"), "untrained_countries")
+    return report
+
+
+def walk_forward_validation(spark: SparkSession, base_dir: str, folds: int = 5, **panel) -> DataFrame:
+    """Test the model on each of the last ``folds`` periods, fitted to all that came before it."""
+    checkpoint_root(spark)
+    cases = feat.complete_cases(stages.labeled(RawTables(spark, base_dir), **panel)).checkpoint()
+    if cases.count() < folds + 1:
+        raise ValueError(f"{folds} folds need at least {folds + 1} complete cases")
+    rows = grouped_model.fold_rows(model.with_positions(cases), folds).checkpoint()
+    later = F.explode(F.sequence(F.col("fold") + 1, F.lit(folds))).alias("model")
+    train = rows.where(F.col("fold") < folds).select("*", later)
+    tests = rows.where(F.col("fold") > 0).withColumn("model", F.col("fold"))
+    models = grouped_model.fit_groups(train)
+    counts = train.groupBy("model").agg(F.count("*").alias("n_train")).join(tests.groupBy("model").agg(
+        F.count("*").alias("n_test"), F.min("date").alias("test_start"), F.max("date").alias("test_end"),
+        F.sum("distress").alias("test_positives")), "model")
+    report = grouped_model.with_metrics(counts, models, grouped_model.score_groups(tests, models))
+    return report.withColumnRenamed("model", "fold")
+
+
 # ---------------------------------------------------------------- scoring and reports
 
 def _features(raw: RawTables, tickers=None, start=prices.DEFAULT_START, country: str = stages.DEFAULT_COUNTRY,
