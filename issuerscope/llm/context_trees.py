@@ -32,7 +32,7 @@ END = b"\n"
 #: Bytes of the longest context, up to 5.
 DEPTH = 5
 #: Bytes of the texts that share a block, and windows sorted at a time.
-BLOCK_BYTES, HELD_WINDOWS = 24_000_000, 1_000_000
+BLOCK_BYTES, HELD_WINDOWS = 32_000_000, 1_000_000
 #: Windows are sorted with a tag of so many bits behind them.
 TAG_BITS = 15
 #: Windows are items of eight bytes that begin with spaces, which words never do.
@@ -131,12 +131,11 @@ def log_mean(a: Column, b: Column) -> Column:
 
 
 def decisions(found: DataFrame) -> DataFrame:
-    """Eight rows for each window: ``context``, ``node`` (the bits decided before, after a 1) and ``bit``."""
-    number = F.conv(F.hex(F.substring("item", 8 - DEPTH, DEPTH + 1)), 16, 10).cast("long")
-    rows = found.withColumn("number", number).select("*", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("place"))
+    """Eight rows for each window ``number``: ``context``, ``node`` (the bits decided before, after a 1) and ``bit``."""
+    rows = found.select("*", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("place"))
     return rows.select(*found.columns, F.shiftright("number", 8).alias("context"),
-                       F.expr("shiftright(number & 255 | 256, 8 - place)").alias("node"),
-                       F.expr("shiftright(number, 7 - place) & 1").alias("bit"))
+                       F.expr("CAST(shiftright(number & 255 | 256, 8 - place) AS INT)").alias("node"),
+                       F.expr("CAST(shiftright(number, 7 - place) & 1 AS INT)").alias("bit"))
 
 
 def shorter(depth: int) -> Column:
@@ -153,8 +152,7 @@ def decision_probabilities(found: DataFrame) -> DataFrame:
         (F.sum("learned") - ones).alias("zeros"), ones.alias("ones"), F.lit(None).cast("double").alias("below"))
     levels = []
     for depth in range(DEPTH, -1, -1):
-        estimate = log_estimate(F.col("zeros"), F.col("ones"))
-        level = saved(level.withColumn("estimate", estimate), f"contexts-{depth}")
+        level = saved(level, f"contexts-{depth}").withColumn("estimate", log_estimate(F.col("zeros"), F.col("ones")))
         levels.append(level)
         whole = F.when(F.col("below").isNull(), F.col("estimate")).otherwise(log_mean(F.col("estimate"), F.col("below")))
         level = level.withColumn("whole", whole).groupBy(shorter(depth - 1).alias("context") if depth else "context", "node").agg(
@@ -177,9 +175,12 @@ def decision_probabilities(found: DataFrame) -> DataFrame:
 
 def window_probabilities(found: DataFrame) -> DataFrame:
     """``(item, score)``: the log probability, to base 10, of each window's last byte after the others."""
+    numbered = found.select(F.conv(F.hex(F.substring("item", 8 - DEPTH, DEPTH + 1)), 16, 10).cast("long").alias("number"), "learned")
     chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
-    return (decisions(found.select("item")).join(decision_probabilities(found), ["context", "node"])
-            .groupBy("item").agg(F.sum(F.log10(chance)).alias("score")))
+    scores = (decisions(numbered.select("number")).join(decision_probabilities(numbered), ["context", "node"])
+              .groupBy("number").agg(F.sum(F.log10(chance)).alias("score")))
+    return scores.select(F.unhex(F.lpad(F.hex("number"), 2 * DEPTH + 2, "0")).alias("bytes"), "score").select(
+        F.lpad("bytes", 8, F.lit(b" ")).alias("item"), "score")
 
 
 def score_blocks(known_from: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
