@@ -20,6 +20,7 @@ INDICATORS = {
     "NY.GDP.MKTP.KD.ZG": "gdp_growth",  # GDP growth, annual %
     "FP.CPI.TOTL.ZG": "inflation",      # consumer-price inflation, annual %
 }
+COLUMNS = list(INDICATORS.values())
 
 log = logging.getLogger(__name__)
 
