@@ -111,6 +111,17 @@ def block_items(texts: pa.Table) -> pa.Table:
                      "learned": np.concatenate([np.fromiter(words.values(), np.int64), learned])})
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """As ``saved``; the shuffle files go once the table is written, as nothing else reads them."""
+    conf, cleanup = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup, "false")
+    conf.set(cleanup, "true")
+    try:
+        return saved(df, name)
+    finally:
+        conf.set(cleanup, before)
+
+
 def log_gamma(x: Column) -> Column:
     """Stirling's series, after seven steps up, where it is exact to about 1e-12."""
     product, y = x, x + 7
@@ -152,7 +163,7 @@ def decision_probabilities(found: DataFrame) -> DataFrame:
         (F.sum("learned") - ones).alias("zeros"), ones.alias("ones"), F.lit(None).cast("double").alias("below"))
     levels = []
     for depth in range(DEPTH, -1, -1):
-        level = saved(level, f"contexts-{depth}").withColumn("estimate", log_estimate(F.col("zeros"), F.col("ones")))
+        level = stored(level, f"contexts-{depth}").withColumn("estimate", log_estimate(F.col("zeros"), F.col("ones")))
         levels.append(level)
         whole = F.when(F.col("below").isNull(), F.col("estimate")).otherwise(log_mean(F.col("estimate"), F.col("below")))
         level = level.withColumn("whole", whole).groupBy(shorter(depth - 1).alias("context") if depth else "context", "node").agg(
@@ -241,14 +252,14 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
                         text_or_empty(text_col).cast("binary").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES)))
-    found = saved(texts.groupBy("block").applyInArrow(block_items, "block long, item binary, learned long"), "block-items")
-    items = saved(found.groupBy("item").agg(F.sum("learned").alias("learned")), "items")
+    found = stored(texts.groupBy("block").applyInArrow(block_items, "block long, item binary, learned long"), "block-items")
+    items = stored(found.groupBy("item").agg(F.sum("learned").alias("learned")), "items")
     is_window = F.substring("item", 1, 1) == F.lit(b" ")
     words, windows = items.where(~is_window), items.where(is_window)
     total, distinct = words.agg(F.coalesce(F.sum("learned"), F.lit(0)), F.count_if(F.col("learned") > 0)).first()
     whole = total + 0.5 * (distinct + 1)
     values = words.select("item", F.log10((F.col("learned") + 0.5) / whole).alias("value"))
-    values = saved(values.union(window_probabilities(windows)), "item-values")
+    values = stored(values.union(window_probabilities(windows)), "item-values")
     asked = found.select("block", "item").join(values, "item")
     scored = texts.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
         score_blocks(math.log10(1 / whole)), "doc_id long, learn boolean, n_tokens long, n_known long, base_score double, score double")
