@@ -32,7 +32,7 @@ END = b"\n"
 #: Bytes of the longest context, up to 5.
 DEPTH = 5
 #: Bytes of the texts that share a block, and windows sorted at a time.
-BLOCK_BYTES, HELD_WINDOWS = 32_000_000, 1_000_000
+BLOCK_BYTES, HELD_WINDOWS = 24_000_000, 500_000
 #: Windows are sorted with a tag of so many bits behind them.
 TAG_BITS = 15
 #: Windows are items of eight bytes that begin with spaces, which words never do.
@@ -103,6 +103,7 @@ def block_items(texts: pa.Table) -> pa.Table:
                 counted()
     if held.size:
         counted()
+    pa.default_memory_pool().release_unused()  # the worker stays for later tasks
     windows, learned = map(np.concatenate, zip(*found))
     windows, place = np.unique(windows, return_inverse=True)
     items = pa.concat_arrays([pa.array(list(words), pa.binary()), window_items(windows)])
@@ -197,7 +198,9 @@ def window_probabilities(found: DataFrame) -> DataFrame:
 def score_blocks(known_from: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Sum up the values of each text's items; words were learned if theirs is above ``known_from``."""
     def scored(texts: pa.Table, items: pa.Table) -> pa.Table:
-        return score_block(texts, items.select(["item", "value"]), known_from)
+        result = score_block(texts, items.select(["item", "value"]), known_from)
+        pa.default_memory_pool().release_unused()  # the worker stays for later tasks
+        return result
     return scored
 
 
