@@ -88,6 +88,16 @@ def distress_alerts(scores: DataFrame, cut: float = DECISION_CUT) -> DataFrame:
             .where((F.col("score") >= cut) & (F.col("prev_score") < cut)))
 
 
+def score_changes(scores: DataFrame, rows_back: int = 30) -> DataFrame:
+    """Each ticker's last score beside the one ``rows_back`` rows earlier, and by how much each feature's
+    contribution moved.  Tickers with fewer rows are left out."""
+    earlier = F.lag(F.struct("date", "score", *CONTRIBUTIONS), rows_back).over(by_ticker())
+    last = latest_rows(scores.withColumn("_prev", earlier)).where(F.col("_prev").isNotNull())
+    deltas = [(F.col(c) - F.col(f"_prev.{c}")).alias(c.replace("contrib_", "delta_")) for c in CONTRIBUTIONS]
+    return last.select("ticker", "date", "score", F.col("_prev.date").alias("prev_date"), F.col("_prev.score").alias("prev_score"),
+                       (F.col("score") - F.col("_prev.score")).alias("change"), *deltas)
+
+
 def country_risk_rollup(latest: DataFrame, issuers: DataFrame, cut: float = DECISION_CUT) -> DataFrame:
     """Latest scores by country and sector, with country subtotals (level 1)
     and a grand total (level 2); NULL countries or sectors form their own groups."""

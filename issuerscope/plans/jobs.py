@@ -522,6 +522,11 @@ def distress_alerts(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     return scoring.distress_alerts(_scores(RawTables(spark, base_dir), **choice))
 
 
+def score_changes(spark: SparkSession, base_dir: str, rows_back: int = 30, **choice) -> DataFrame:
+    """How far each issuer's score moved over its last ``rows_back`` rows, and which features moved it."""
+    return scoring.score_changes(_scores(RawTables(spark, base_dir), **choice), rows_back)
+
+
 def country_risk_rollup(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Latest scores by country and sector with subtotals and a grand total."""
     raw = RawTables(spark, base_dir)

@@ -32,6 +32,17 @@ def test_contributions_identity_and_null_features(spark):
     assert out[1].contrib_ret_7d == 0.0 and out[1].contrib_gdp_growth == 0.0
 
 
+def test_score_changes_add_up_to_the_change_in_log_odds(spark):
+    day = lambda i: dt.date(2024, 1, 1 + i)
+    rows = [(day(i), t, 10.0, 0.1 * i, 0.2, 0.3, 0.2, -0.1, 5.0, 4.0, None, i, 0.2) for t, n in (("A", 6), ("B", 4), ("C", 3)) for i in range(n)]
+    got = {r.ticker: r for r in scoring.score_changes(scoring.score_rows(features(spark, rows), scoring.Model(MODEL_ROWS)), 3).collect()}
+    assert {t: (r.prev_date, r.date) for t, r in got.items()} == {"A": (day(2), day(5)), "B": (day(0), day(3))}
+    for r in got.values():
+        odds = [math.log(p / (1 - p)) for p in (r.score, r.prev_score)]
+        assert abs(sum(r[f"delta_{f}"] for f in FEATURES) - (odds[0] - odds[1])) < 1e-9
+        assert r.change == r.score - r.prev_score and r.delta_news_sent_mean == 0
+
+
 def test_latest_explanations_ranking_and_alerts(spark):
     rows = [(dt.date(2024, 1, d), t, 1.0, *[float(d * (i + 1)) * (-1) ** i for i in range(10)], s)
             for t, series in [("A", [0.2, 0.6, 0.4, 0.7]), ("B", [0.5, 0.1])] for d, s in enumerate(series, 1)]
