@@ -60,6 +60,23 @@ def feed_quarantine(payloads: DataFrame) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
+def feed_history(payloads: DataFrame) -> DataFrame:
+    """Every dated article of all downloads, once for each ticker, with its first and last sighting.
+
+    A link identifies an article; without one, its title and time do.  The
+    latest download that holds the article gives title and time.
+    """
+    title, link = F.coalesce("title", F.lit("")), F.coalesce("link", F.lit(""))
+    items = (feed_items(payloads).where(F.col("published_utc").isNotNull())
+             .withColumns({"title": title, "link": link})
+             .withColumn("_unlinked", F.when(F.col("link") == "", F.struct("title", "published_utc"))))
+    newest = F.max_by(F.struct("title", "published_utc"), F.struct("fetched_at", "fetch_id", -F.col("position")))
+    articles = items.groupBy("ticker", "link", "_unlinked").agg(
+        newest.alias("_newest"), F.count_distinct("fetch_id").alias("downloads"),
+        F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"))
+    return articles.select("ticker", "link", "_newest.*", "downloads", "first_fetched_at", "last_fetched_at")
+
+
 def latest_fetches(payloads: DataFrame, as_of, tickers=None) -> DataFrame:
     """Each ticker's latest download before the end of ``as_of`` (by fetch
     time, then fetch id)."""

@@ -142,6 +142,15 @@ def with_metrics(counts: DataFrame, models: DataFrame, scores: DataFrame) -> Dat
     return joined.select(*counts.columns, "auc", *filled)
 
 
+def for_each_selection(rows: DataFrame, selections: dict[str, list[str]]) -> DataFrame:
+    """Every row once for each ``model`` named in ``selections``, with 0 for the features that it doesn't select.
+
+    A constant feature gets no coefficient, so these models are those of the selected features alone."""
+    names = F.explode(F.array(*map(F.lit, selections))).alias("model")
+    uses = lambda f: F.col("model").isin([name for name, selected in selections.items() if f in selected])
+    return rows.select(names, "*").withColumns({f: F.when(uses(f), F.col(f).cast("double")).otherwise(0.0) for f in FEATURES})
+
+
 def fold_rows(positioned: DataFrame, folds: int) -> DataFrame:
     """Add ``fold``, the one that tests a row, from 1 on; 0 for rows that only train.
 

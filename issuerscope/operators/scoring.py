@@ -98,6 +98,18 @@ def score_changes(scores: DataFrame, rows_back: int = 30) -> DataFrame:
                        (F.col("score") - F.col("_prev.score")).alias("change"), *deltas)
 
 
+def score_revisions(published: DataFrame, current: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Published scores of which a contribution has changed since, or whose row is gone, with the cause."""
+    now = current.select("ticker", "date", F.struct("price", "score", *CONTRIBUTIONS).alias("_now"))
+    moved = lambda columns: F.greatest(*[F.abs(F.col(c) - F.col(f"_now.{c}")) for c in columns]) > tolerance
+    news = moved([c for c in CONTRIBUTIONS if c.startswith("contrib_news_")])
+    others = moved([c for c in CONTRIBUTIONS if not c.startswith("contrib_news_")])
+    cause = (F.when(F.col("_now").isNull(), "withdrawn").when(news & others, "both").when(news, "news").when(others, "prices"))
+    return (published.join(now, ["ticker", "date"], "left").withColumn("cause", cause).where(F.col("cause").isNotNull())
+            .select("ticker", "date", F.col("price").alias("published_price"), F.col("_now.price").alias("price"),
+                    F.col("score").alias("published_score"), F.col("_now.score").alias("score"), "cause"))
+
+
 def country_risk_rollup(latest: DataFrame, issuers: DataFrame, cut: float = DECISION_CUT) -> DataFrame:
     """Latest scores by country and sector, with country subtotals (level 1)
     and a grand total (level 2); NULL countries or sectors form their own groups."""

@@ -9,15 +9,19 @@ default is stated in its signature.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import evaluation, feeds, grouped_model, macro, mentions, model, news, panel, peers, point_in_time, prices, profile, scoring
+from ..operators import drift, warning_review, word_lift
 from ..operators import features as feat
+from .. import FEATURES
 from ..operators.common import broadcast_if_small
 from ..functions.columns import query_term
 from ..functions.sentiment import score_titles
-from ..schemas import FEATURE_TABLE, MODEL, NEWS
+from ..schemas import FEATURE_TABLE, MODEL, NEWS, SCORES
 from ..session import checkpoint_root, run_folder
 from ..sources.store import TableStore, read_csv, write_csv
 from ..sources.tables import RawTables
@@ -222,6 +226,11 @@ def feed_payload_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return _store(spark, "feed-check").write(q, "feed_quarantine")
 
 
+def feed_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write and return the news history of all feed downloads, each article once."""
+    return _store(spark, "feed-history").write(feeds.feed_history(RawTables(spark, base_dir).feed_payloads), "news_history")
+
+
 def ingest_news_feeds(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, lookback_days: int = 90,
                       tickers=None) -> DataFrame:
     """Write the news table of ``as_of`` (and the feed quarantine); an empty
@@ -326,6 +335,12 @@ def feature_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
 # ``threshold`` and ``train_share`` as ``**choice``; see ``stages.labeled`` and
 # ``model.assign_split`` for their meaning and defaults.
 
+def _stored_panel(raw: RawTables, **panel) -> DataFrame:
+    """The labelled panel, stored for jobs that read it more than once; it holds every feature row."""
+    checkpoint_root(raw.spark)
+    return stages.labeled(raw, **panel).checkpoint()
+
+
 def _split_rows(raw: RawTables, train_share: float = 0.8, impute: bool = False, **panel) -> DataFrame:
     """Complete cases (or all labeled rows with zero-imputed features) with
     their split.  The rows are stored once, before the split reads them."""
@@ -365,14 +380,58 @@ def _fit(raw: RawTables, **choice) -> tuple[DataFrame, DataFrame]:
     return fitted, split
 
 
-def train_distress_model(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
-    """Fit and persist the model table and the coefficient report."""
-    fitted, _ = _fit(RawTables(spark, base_dir), **choice)
-    store = _store(spark, "model")
+def _fit_panel(labeled: DataFrame, train_share: float = 0.8, impute: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The model fitted to a stored panel, and the panel's split rows."""
+    rows = feat.impute_zero(labeled) if impute else feat.complete_cases(labeled)
+    split = model.assign_split(rows, train_share).checkpoint()
+    return model.fit_model(split.where(F.col("split") == "train")), split
+
+
+def _save_model(store: TableStore, fitted: DataFrame, split: DataFrame) -> DataFrame:
+    """Keep the model, its coefficient report and the number of its training rows."""
     store.write(fitted.select("feature", "coef"), "coefficients")
+    store.write(split.agg(F.count_if(F.col("split") == "train").alias("n_train")), "training_size")
     return store.write(fitted, "model")
 
 
+def train_distress_model(spark: SparkSession, base_dir: str, saved_run: str | None = None, **choice) -> DataFrame:
+    """Fit and persist the model table and the coefficient report, in the folder ``saved_run`` if one is named."""
+    store = TableStore(spark, saved_run or run_folder(spark, "model"))
+    return _save_model(store, *_fit(RawTables(spark, base_dir), **choice))
+
+
+def model_promotion_check(spark: SparkSession, base_dir: str, earlier_run: str, saved_run: str | None = None, **choice) -> DataFrame:
+    """Fit a new model, keep it in ``saved_run``, and test it and that of ``earlier_run`` on the new one's holdout."""
+    fitted, split = _fit(RawTables(spark, base_dir), **choice)
+    split = split.checkpoint()
+    runs = {"earlier": TableStore(spark, earlier_run), "new": TableStore(spark, saved_run or run_folder(spark, "model"))}
+    _save_model(runs["new"], fitted, split)
+    test = split.where(F.col("split") == "test")
+    named = lambda table, schema: [runs[name].read(table, schema).withColumn("model", F.lit(name)) for name in runs]
+    models = DataFrame.unionByName(*named("model", MODEL))
+    counts = DataFrame.unionByName(*named("training_size", "n_train long")).select("model", "n_train", F.lit(test.count()).cast("long").alias("n_test"))
+    each = F.explode(F.array(*map(F.lit, runs))).alias("model")
+    return grouped_model.with_metrics(counts, models, grouped_model.score_groups(test.select(each, "*"), models))
+
+
+#: The model's features by the data that they come from.
+SOURCES = {"prices": FEATURES[:5], "macro": FEATURES[5:7], "news": FEATURES[7:]}
+
+
+def source_ablation(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
+    """Fit the model to each combination of prices, macro values and news, and test all on one holdout."""
+    split = _split_rows(RawTables(spark, base_dir), **choice).checkpoint()
+    chosen = [names for n in range(1, len(SOURCES) + 1) for names in combinations(SOURCES, n)]
+    selections = {"+".join(names): [f for name in names for f in SOURCES[name]] for names in chosen}
+    rows = grouped_model.for_each_selection(split, selections)
+    models = grouped_model.fit_groups(rows.where(F.col("split") == "train"))
+    if models.isEmpty():
+        raise model.TrainingSetError("training rows are absent or hold one class only")
+    counts = spark.createDataFrame([(name, len(used)) for name, used in selections.items()], "model string, features int")
+    scores = grouped_model.score_groups(rows.where(F.col("split") == "test"), models)
+    return grouped_model.with_metrics(counts, models, scores).withColumnRenamed("model", "sources")
+
+
 def train_distress_model_imputed(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     """Fit the model on all labeled rows with missing features set to 0."""
     fitted, _ = _fit(RawTables(spark, base_dir), impute=True, **choice)
@@ -483,22 +542,59 @@ def walk_forward_validation(spark: SparkSession, base_dir: str, folds: int = 5,
 
 # ---------------------------------------------------------------- scoring and reports
 
-def _features(raw: RawTables, tickers=None, start=prices.DEFAULT_START, country: str = stages.DEFAULT_COUNTRY,
-              **_of_the_fit) -> DataFrame:
-    return stages.features(raw, tickers, start, country)
+def _scores(raw: RawTables, train_share: float = 0.8, impute: bool = False, **panel) -> DataFrame:
+    labeled = _stored_panel(raw, **panel)
+    fitted, _ = _fit_panel(labeled, train_share, impute)
+    return scoring.score_rows(labeled, scoring.Model.from_table(fitted))
+
+
+def score_issuers(spark: SparkSession, base_dir: str, saved_run: str | None = None, train_share: float = 0.8,
+                  impute: bool = False, **panel) -> DataFrame:
+    """Write one score series per issuer (partitioned by ticker, in date order),
+    the latest explanations and the model, in the folder ``saved_run`` if one is
+    named; return the scores."""
+    from .pipeline import publish_scores
+    labeled = _stored_panel(RawTables(spark, base_dir), **panel)
+    store = TableStore(spark, saved_run or run_folder(spark, "scores"))
+    fitted = _save_model(store, *_fit_panel(labeled, train_share, impute))
+    return publish_scores(store, scoring.score_rows(labeled, scoring.Model.from_table(fitted)))
 
 
-def _scores(raw: RawTables, **choice) -> DataFrame:
-    fitted, _ = _fit(raw, **choice)
-    return scoring.score_rows(_features(raw, **choice), scoring.Model.from_table(fitted))
+def score_revisions(spark: SparkSession, base_dir: str, saved_run: str, tickers=None, start=prices.DEFAULT_START,
+                    country: str = stages.DEFAULT_COUNTRY) -> DataFrame:
+    """The scores published by ``saved_run`` that data landed since then have changed, by that run's own model."""
+    store = TableStore(spark, saved_run)
+    kept = scoring.Model.from_table(store.read("model", MODEL))
+    current = scoring.score_rows(stages.features(RawTables(spark, base_dir), tickers, start, country), kept)
+    return scoring.score_revisions(store.read("scores", SCORES), current)
 
 
-def score_issuers(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
-    """Write one score series per issuer (partitioned by ticker, in date order)
-    and the latest explanations; return the scores."""
-    from .pipeline import publish_scores
-    scores = _scores(RawTables(spark, base_dir), **choice)
-    return publish_scores(_store(spark, "scores"), scores)
+def model_drift(spark: SparkSession, base_dir: str, sessions: int = 90, train_share: float = 0.8, impute: bool = False, **panel) -> DataFrame:
+    """How far each feature and the score have moved from the training rows to the latest ``sessions`` dates."""
+    labeled = _stored_panel(RawTables(spark, base_dir), **panel)
+    fitted, split = _fit_panel(labeled, train_share, impute)
+    latest = labeled.select("date").distinct().orderBy(F.col("date").desc()).limit(sessions)
+    since = latest.agg(F.min("date")).first()[0]
+    score = scoring.Model.from_table(fitted).score().alias("score")
+    sides = split.where(F.col("split") == "train"), labeled.where(F.col("date") >= F.lit(since))
+    return drift.distribution_shift(*[rows.select(*FEATURES, score) for rows in sides], [*FEATURES, "score"])
+
+
+def early_warning_review(spark: SparkSession, base_dir: str, train_share: float = 0.8, impute: bool = False, **panel) -> DataFrame:
+    """Distress after the training period that the model caught or missed, and its false warnings."""
+    labeled = _stored_panel(RawTables(spark, base_dir), **panel)
+    fitted, split = _fit_panel(labeled, train_share, impute)
+    trained_to = split.where(F.col("split") == "train").agg(F.max("date")).first()[0]
+    rows = feat.known_labels(labeled.where(F.col("date") > F.lit(trained_to)))
+    return warning_review.review_warnings(rows.withColumn("score", scoring.Model.from_table(fitted).score()))
+
+
+def distress_words(spark: SparkSession, base_dir: str, horizon: int = 30, threshold: float = -0.10) -> DataFrame:
+    """Title words that came before distress more often than usual for their issuers."""
+    checkpoint_root(spark)
+    raw = RawTables(spark, base_dir)
+    labels = feat.known_labels(feat.label_distress(stages.technical(raw), horizon, threshold))
+    return word_lift.distress_words(raw.headlines, labels, raw.lexicon)
 
 
 def latest_explanations(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
@@ -538,29 +634,32 @@ def score_quantiles(spark: SparkSession, base_dir: str, **choice) -> DataFrame:
     return scoring.score_quantiles(_scores(RawTables(spark, base_dir), **choice))
 
 
-def rescore_saved_model(spark: SparkSession, base_dir: str, saved_run: str | None = None, **choice) -> DataFrame:
+def rescore_saved_model(spark: SparkSession, base_dir: str, saved_run: str | None = None, train_share: float = 0.8,
+                        impute: bool = False, **panel) -> DataFrame:
     """Score the saved features with the saved model, without fitting.
 
     ``saved_run`` is the folder of an earlier run of the flow.  Without one, a
     run is made first, so that there is something to score again."""
     from .pipeline import publish_scores
     if saved_run is None:
-        raw, saved_run = RawTables(spark, base_dir), run_folder(spark, "rescore")
-        TableStore(spark, saved_run).write(_features(raw, **choice), "features")
-        TableStore(spark, saved_run).write(_fit(raw, **choice)[0], "model")
+        labeled, saved_run = _stored_panel(RawTables(spark, base_dir), **panel), run_folder(spark, "rescore")
+        TableStore(spark, saved_run).write(labeled.select(*FEATURE_TABLE.fieldNames()), "features")
+        TableStore(spark, saved_run).write(_fit_panel(labeled, train_share, impute)[0], "model")
     store = TableStore(spark, saved_run)
     saved_model = scoring.Model.from_table(store.read("model", MODEL))
     return publish_scores(_store(spark, "rescored"), scoring.score_rows(store.read("features", FEATURE_TABLE), saved_model))
 
 
-def issuer_drilldown(spark: SparkSession, base_dir: str, ticker: str = "VRTA.NS", **choice) -> DataFrame:
+def issuer_drilldown(spark: SparkSession, base_dir: str, ticker: str = "VRTA.NS", train_share: float = 0.8,
+                     impute: bool = False, **panel) -> DataFrame:
     """One issuer's dashboard data as tagged long rows: ``section`` is
     ``trend`` (date, price, score), ``explanation`` (feature, contribution,
     rank), ``headline`` (rank, time, title, sentiment, link) or ``metric``."""
     raw = RawTables(spark, base_dir)
-    fitted, split = _fit(raw, **choice)
+    labeled = _stored_panel(raw, **panel)
+    fitted, split = _fit_panel(labeled, train_share, impute)
     m = scoring.Model.from_table(fitted)
-    scores = scoring.score_rows(_features(raw, **choice).where(F.col("ticker") == ticker), m)
+    scores = scoring.score_rows(labeled.where(F.col("ticker") == ticker), m)
     trend = scores.select(F.lit("trend").alias("section"), "date", F.lit(None).cast("string").alias("name"),
                           F.col("price").alias("value"), F.col("score").alias("value2"),
                           F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("text"))
@@ -572,7 +671,7 @@ def issuer_drilldown(spark: SparkSession, base_dir: str, ticker: str = "VRTA.NS"
         F.lit("headline").alias("section"), F.to_date("published_utc").alias("date"), F.col("link").alias("name"),
         F.col("sentiment").alias("value"), F.lit(None).cast("double").alias("value2"), "rank",
         F.col("title").alias("text"))
-    holdout = scoring.holdout_scores(split, m)
+    holdout = scoring.holdout_scores(split, m).checkpoint()
     n_train = split.agg(F.count_if(F.col("split") == "train").alias("n_train"))
     metrics = evaluation.threshold_metrics(holdout, evaluation.exact_auc(holdout), n_train)
     stacked = F.stack(F.lit(7), *[x for c in ["auc", "f1", "precision", "recall", "accuracy", "n_train", "n_test"]
