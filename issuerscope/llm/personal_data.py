@@ -12,6 +12,8 @@ Everything here is DataFrame code: no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,19 +52,33 @@ CANDIDATES = rf"(?<![A-Za-z0-9])(?:(?=[^\s\"'<>,;0-9]*+[0-9])(?<={ANNOUNCED}){VA
 CONTEXT = 24
 
 
+#: Matches that are placed in one fold; each step of a fold copies what it has gathered.
+FOLDED_MATCHES = 256
+
+
+def given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), result)[0]
+
+
 def spans(text: Column, pattern: str, needs: str) -> Column:
-    """Matches of a pattern with their places: ``array<struct<start, value>>``, in code points."""
-    parts = F.transform(F.split(text, pattern, -1), lambda gap: F.char_length(gap))
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    """Matches of a pattern with their places: ``array<struct<start, value>>``, in code points.
+
+    They are placed in blocks, and the blocks then moved to where they begin."""
+    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.char_length(gap))
+    found = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), gaps, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
     start = F.struct(F.lit(0).alias("at"), F.expr("CAST(array() AS array<struct<start: int, value: string>>)").alias("out"))
-    placed = F.aggregate(
-        F.zip_with(found, parts, lambda value, gap: F.struct(value.alias("value"), gap.alias("gap"))), start,
-        lambda done, m: F.struct(
-            (done["at"] + m["gap"] + F.coalesce(F.char_length(m["value"]), F.lit(0))).alias("at"),
-            F.when(m["value"].isNull(), done["out"]).otherwise(F.concat(done["out"], F.array(
-                F.struct((done["at"] + m["gap"]).alias("start"), m["value"].alias("value"))))).alias("out")),
-        lambda done: done["out"])
-    return F.when(text.rlike(needs), placed).otherwise(F.expr("CAST(array() AS array<struct<start: int, value: string>>)"))
+    # The gap after the last match has no value.
+    placed = lambda block: F.aggregate(block, start, lambda done, m: F.struct(
+        (done["at"] + m["gap"] + F.coalesce(F.char_length(m["value"]), F.lit(0))).alias("at"),
+        F.when(m["value"].isNull(), done["out"]).otherwise(F.concat(done["out"], F.array(
+            F.struct((done["at"] + m["gap"]).alias("start"), m["value"].alias("value"))))).alias("out")))
+    blocks = given(found, lambda all_found: F.transform(
+        F.sequence(F.lit(1), F.size(all_found), F.lit(FOLDED_MATCHES)), lambda first: placed(F.slice(all_found, first, FOLDED_MATCHES))))
+    begins = lambda done: F.aggregate(done, F.expr("array(0)"), lambda at, block: F.concat(at, F.array(F.element_at(at, -1) + block["at"])))
+    moved = lambda block, begin: F.transform(block["out"], lambda m: F.struct((m["start"] + begin).alias("start"), m["value"].alias("value")))
+    matches = given(blocks, lambda done: F.flatten(F.zip_with(done, F.slice(begins(done), F.lit(1), F.size(done)), moved)))
+    return F.when(text.rlike(needs), matches).otherwise(F.expr("CAST(array() AS array<struct<start: int, value: string>>)"))
 
 
 def passes_luhn(digits: Column) -> Column:

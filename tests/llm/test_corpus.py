@@ -71,6 +71,29 @@ def test_personal_data(spark):
     assert rows[0].masked == "é [EMAIL][EMAIL]" and rows[6].masked == 'token = "[SECRET]"' and rows[4].masked == ""
 
 
+def plain_spans(text):
+    """The spans of the fixed patterns, by ``re`` alone."""
+    luhn = lambda digits: sum(d if i % 2 == 0 else 2 * d - 9 * (d > 4) for i, d in enumerate(map(int, reversed(digits)))) % 10 == 0
+    rules = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(part) <= 255 for part in m.split("."))),
+             ("card", r"[0-9]([ -]?[0-9])+", lambda m: 14 <= len(re.sub("[^0-9]", "", m)) <= 19 and luhn(re.sub("[^0-9]", "", m))),
+             ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 10 <= len(re.sub("[^0-9]", "", m)) <= 15)]
+    found = [(m.start(), rank, f"{kind}:{m.start()}:{m.end()}") for rank, (kind, pattern, holds) in enumerate(rules)
+             for m in re.finditer(pattern, text) if holds(m[0])]
+    return ",".join(name for *_, name in sorted(found))
+
+
+def test_spans_of_long_texts_equal_a_plain_search(spark):
+    pick = random.Random(3)
+    # Invented addresses and numbers.
+    makes = [lambda: f"é{pick.randrange(99)}@b.example", lambda: ".".join(str(pick.randrange(280)) for _ in range(4)), lambda: "4111-1111 11111111",
+             lambda: f"+{pick.randrange(10**12)}", lambda: str(pick.randrange(10**6)), lambda: "\U0001f600 word"]
+    texts = ["; ".join(pick.choice(makes)() for _ in range(n)) for n in (0, 1, 255, 256, 257, 700, 5000)]
+    texts += ["; ".join(["1"] * n) for n in (255, 256, 257, 512, 20000)] + ["a@b.example", "x" * 5000 + " a@b.example"]
+    found = {r.doc_id: r.fixed for r in find_personal_data(table(spark, texts)).select("doc_id", listed("fixed").alias("fixed")).collect()}
+    assert found == dict(enumerate(map(plain_spans, texts)))
+
+
 def test_announced_values_are_masked(spark):
     # Invented numbers and passwords.
     texts = {"SSN 123-45-6789": "SSN [SECRET]", "my passport number is C01X00T47, thanks": "my passport number is [SECRET], thanks",
