@@ -26,9 +26,9 @@ LEAST_CONFIDENCE = 0.5
 
 def without(docs: DataFrame, dropped: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``docs`` without the rows that ``dropped`` lists by ``doc_id``, which is each row's own there."""
-    rows = with_row_keys(docs)
-    listed = dropped(rows.withColumn("doc_id", F.col("row_key")).select(*docs.columns))
-    return rows.join(listed.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(*docs.columns)
+    rows = with_row_keys(docs.select("doc_id", F.struct(*docs.columns).alias("document")))
+    judged = rows.select(*[F.col("row_key" if c == "doc_id" else f"document.`{c}`").alias(c) for c in docs.columns])
+    return rows.join(dropped(judged).select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select("document.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -53,7 +53,9 @@ def masked_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Replace personal data and secrets by their kind."""
     text = F.when(F.size("spans") == 0, F.col("document.text")).otherwise(masked(F.col("document.text"), F.col("spans")))
     found = find_personal_data(docs, whole_rows=True).select("document.*", text.alias("masked_text"))
-    changed = {"text": F.col("masked_text"), "n_chars": F.char_length("masked_text").cast(docs.schema["n_chars"].dataType)}
+    changed = {"text": F.col("masked_text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.char_length("masked_text").cast(docs.schema["n_chars"].dataType)
     return found.withColumns(changed).select(*docs.columns)
 
 
