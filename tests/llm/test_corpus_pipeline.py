@@ -42,6 +42,16 @@ def test_repeated_and_missing_ids(spark):
     assert {r.doc_id for r in lengths} == {None, 1, 2, 3}
 
 
+def test_columns_of_their_own_stay_as_they_are(spark):
+    # Made-up addresses.
+    rows = [(1, "the house and water", "en", "web", "a"), (2, "the house and water", "en", "web", "b"),
+            (3, "write to ant@mail.example now", "en", "web", "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, row_key string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = saved(stage(spark, docs, ""), "stage")
+    assert {tuple(r) for r in docs.collect()} == {rows[1], (3, "write to [EMAIL] now", "en", "web", "c")}
+
+
 def test_texts_in_other_languages_go(spark):
     pick = random.Random(6)
     say = {"en": "the house and water of this with that", "fr": "la maison et eau de avec pas une"}
