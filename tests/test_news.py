@@ -56,6 +56,11 @@ def test_reach_estimate_is_close_for_small_counts(spark):
     assert r.items == 121 and abs(r.approx_links - 30) <= 2 and r.month == dt.date(2024, 1, 1)
 
 
+def test_reach_keeps_no_full_registers_for_each_month(spark):
+    plan = news.headline_reach(frame(spark, [item(1, "A", dt.datetime(2024, 1, 5), link="l")]))._jdf.queryExecution().executedPlan().toString()
+    assert "hll_sketch_agg" in plan.lower() and "approx_count_distinct" not in plan.lower()
+
+
 def test_negative_spikes_need_enough_items(spark):
     daily = spark.createDataFrame([("A", dt.date(2024, 1, 1), 10, 0.5, -0.1), ("B", dt.date(2024, 1, 1), 9, 0.9, -0.5),
                                    ("C", dt.date(2024, 1, 2), 12, 0.5, 0.0)],
