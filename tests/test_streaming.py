@@ -42,6 +42,17 @@ def test_news_stream_with_late_and_redelivered_items(spark):
     assert got == want
 
 
+def test_files_that_landed_together_are_one_batch(spark):
+    t = dt.datetime(2024, 1, 2, 20)
+    root = run_folder(spark, "landed-together-test")
+    for i in range(3):
+        land(spark.createDataFrame([("A", t.date(), 1.0 + i, 1.0, 1, t + dt.timedelta(days=i))], QUOTES), f"{root}/landing", i)
+    query = jobs.quote_upsert_stream(spark, f"{root}/landing/*", f"{root}/prices", f"{root}/ckpt")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [3]
+    assert [r.price for r in PriceTable(spark, f"{root}/prices").prices().collect()] == [3.0]
+
+
 def test_quote_stream_restart(spark):
     d = dt.date(2024, 1, 2)
     t = dt.datetime(2024, 1, 2, 20)
