@@ -9,6 +9,7 @@ from issuerscope.operators import news
 from issuerscope.operators.scoring import Model, score_rows
 from issuerscope.schemas import HEADLINES, NEWS_DAILY, QUOTES
 from issuerscope.session import run_folder
+from issuerscope.sources.store import list_folders
 from issuerscope.streaming import jobs
 from issuerscope.streaming.tables import BucketedTable
 from issuerscope.streaming.upsert import PriceTable
@@ -53,6 +54,16 @@ def test_files_that_landed_together_are_one_batch(spark):
     assert [r.price for r in PriceTable(spark, f"{root}/prices").prices().collect()] == [3.0]
 
 
+def test_merge_writes_rows_only_to_the_table(spark):
+    t = dt.datetime(2024, 1, 2, 20)
+    table = PriceTable(spark, run_folder(spark, "merge-test") + "/prices")
+    before = list_folders(spark, spark.sparkContext.getCheckpointDir())
+    for price in (1.0, 2.0):
+        table.upsert(spark.createDataFrame([("A", t.date(), price, 1.0, 1, t + dt.timedelta(days=price))], QUOTES))
+    assert [r.price for r in table.prices().collect()] == [2.0]
+    assert set(list_folders(spark, spark.sparkContext.getCheckpointDir())) <= set(before)
+
+
 def test_quote_stream_restart(spark):
     d = dt.date(2024, 1, 2)
     t = dt.datetime(2024, 1, 2, 20)
