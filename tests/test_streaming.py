@@ -93,4 +93,5 @@ def test_score_stream_writes_each_row_once(spark):
     got = spark.read.parquet(out).select("date", "ticker", "score")
     want = score_rows(feats, m).select("date", "ticker", "score")
     assert got.count() == 10
+    assert all(name.startswith("issuer_group=") for name in list_folders(spark, out) if "=" in name)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
