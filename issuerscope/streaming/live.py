@@ -51,7 +51,7 @@ class LiveScores:
             self.panel.update(None, batch, self.archive())
             self.refresh()
 
-    def start(self, checkpoint: str, files_per_batch: int | None = 1, trigger: dict | None = None) -> list[StreamingQuery]:
+    def start(self, checkpoint: str, files_per_batch: int | None = None, trigger: dict | None = None) -> list[StreamingQuery]:
         """Start both streams; by default they process what has landed and stop.  Each keeps its progress
         below ``checkpoint``."""
         return [_source(self.spark, folder, schema, files_per_batch).writeStream.foreachBatch(take)
