@@ -87,6 +87,15 @@ class Windows:
         return windows[starts], starts, tagged & (1 << TAG_BITS) - 1
 
 
+def merged(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of windows with their numbers as one list, each window once with its sum."""
+    windows, numbers = map(np.concatenate, zip(*found))
+    order = np.argsort(windows)
+    windows = windows[order]
+    starts = np.flatnonzero(np.diff(windows, prepend=-1))
+    return windows[starts], np.add.reduceat(numbers[order], starts)
+
+
 def block_items(texts: pa.Table) -> pa.Table:
     """The items of a block's texts, each once, with their number in texts to learn from."""
     words, held, found = Counter(), Windows(), []
@@ -94,6 +103,9 @@ def block_items(texts: pa.Table) -> pa.Table:
     def counted() -> None:
         windows, starts, learned = held.runs()
         found.append((windows, np.add.reduceat(learned, starts)))
+        # Merged as they double, so that memory goes by the different windows and not by the length of the texts.
+        if sum(len(windows) for windows, _ in found[1:]) > max(HELD_WINDOWS, len(found[0][0])):
+            found[:] = [merged(found)]
 
     for learn, text in zip(texts.column("learn").to_pylist(), texts.column("text")):
         for found_words, windows in read(text.as_py()):
@@ -104,10 +116,8 @@ def block_items(texts: pa.Table) -> pa.Table:
     if held.size:
         counted()
     pa.default_memory_pool().release_unused()  # the worker stays for later tasks
-    windows, learned = map(np.concatenate, zip(*found))
-    windows, place = np.unique(windows, return_inverse=True)
+    windows, learned = merged(found)
     items = pa.concat_arrays([pa.array(list(words), pa.binary()), window_items(windows)])
-    learned = np.bincount(place, learned).astype(np.int64)
     return pa.table({"block": pa.repeat(texts.column("block")[0], len(items)), "item": items,
                      "learned": np.concatenate([np.fromiter(words.values(), np.int64), learned])})
 

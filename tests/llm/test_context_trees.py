@@ -2,11 +2,14 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from issuerscope.llm import context_trees
 from issuerscope.llm.context_trees import DEPTH, document_scores, score_texts
 
 SCHEMA = "doc_id long, text string, word string, block long"
@@ -89,3 +92,22 @@ def test_likelier_than_word_counts_on_texts_left_out(spark, tmp_path):
     spark.createDataFrame(docs, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     left_out = document_scores(spark, str(tmp_path)).where("held_out").agg(F.sum("score"), F.sum("base_score"), F.count("*")).first()
     assert 30 < left_out[2] < 90 and left_out[0] > 0.8 * left_out[1]
+
+
+def test_memory_of_a_block_goes_by_its_different_windows(monkeypatch):
+    monkeypatch.setattr(context_trees, "HELD_WINDOWS", 20_000)
+    pick = random.Random(4)
+    vocabulary = ["".join(pick.choices("abcdefgh", k=6)) for _ in range(300)]
+    texts = [" ".join(pick.choices(vocabulary, k=3000)).encode() for _ in range(20)]
+
+    def counted(times):
+        block = pa.table({"block": [0] * 20 * times, "learn": [True] * 20 * times, "text": texts * times})
+        tracemalloc.start()
+        items = context_trees.block_items(block)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return dict(zip(items.column("item").to_pylist(), items.column("learned").to_pylist())), peak
+
+    (once, small), (often, large) = counted(1), counted(10)
+    assert often == {item: 10 * learned for item, learned in once.items()}
+    assert large < 1.5 * small
