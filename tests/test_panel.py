@@ -98,6 +98,14 @@ def test_unpivot_keeps_dotted_names_and_nulls(spark):
     assert out == [(day(0), "A.NS", 1.0), (day(0), "B.B.L", None), (day(1), "A.NS", None), (day(1), "B.B.L", 2.0)]
 
 
+def test_unpivot_makes_no_projection_for_each_column(spark):
+    names = [f"T`{i}.NS" for i in range(40)]
+    wide = spark.createDataFrame([(day(0), *map(float, range(40)))], ["date", *names])
+    long = panel.unpivot_wide_prices(wide)
+    assert collect(long, "price") == [(day(0), name, float(i)) for i, name in enumerate(names)]
+    assert "Expand" not in long._jdf.queryExecution().executedPlan().toString()
+
+
 def test_latest_rows_and_as_of(spark):
     df = prices_frame(spark, [(0, "A", 1.0), (5, "A", 2.0), (3, "B", 3.0)])
     assert collect(panel.latest_rows(df), "ticker") == [(day(5), "A", 2.0), (day(3), "B", 3.0)]
