@@ -1,12 +1,16 @@
 """The whole flow: a full run, single stages from saved tables, going on after
 a stop, and runs with other parameters."""
 
+import datetime as dt
+
 import pytest
 
 from issuerscope.operators.model import TrainingSetError
 from issuerscope.plans import jobs
-from issuerscope.plans.pipeline import STAGES, Pipeline
+from issuerscope.plans.pipeline import STAGES, Pipeline, write_scores
+from issuerscope.schemas import SCORES
 from issuerscope.session import run_folder
+from issuerscope.sources.store import TableStore
 
 from .conftest import SF
 
@@ -44,3 +48,15 @@ def test_saved_run_is_scored_again_without_fitting(spark, monkeypatch):
     monkeypatch.setattr(jobs, "_fit", None)
     again = jobs.rescore_saved_model(spark, SF, flow.store.root)
     assert rows(again.select("ticker", "date", "score")) == rows(flow.store.read("scores").select("ticker", "date", "score"))
+
+
+def test_explanations_are_written_without_reading_the_series_back(spark, monkeypatch):
+    values = [("A", 1, 0.1), ("A", 2, 0.2), ("B", 1, 0.3)]
+    cells = [{"ticker": t, "date": dt.date(2024, 1, d), "score": score} for t, d, score in values]
+    scores = spark.createDataFrame([tuple(cell.get(name, 0.0) for name in SCORES.fieldNames()) for cell in cells], SCORES)
+    store, read, names = TableStore(spark, run_folder(spark, "series")), TableStore.read, []
+    monkeypatch.setattr(TableStore, "read", lambda self, name, schema=None: names.append(name) or read(self, name, schema))
+    write_scores(store, scores)
+    assert "scores" not in names
+    assert rows(store.read("latest_explanations").select("ticker", "score")) == [("A", 0.2), ("B", 0.3)]
+    assert rows(store.read("scores", SCORES).select("ticker", "date", "score")) == rows(scores.select("ticker", "date", "score"))
